@@ -30,11 +30,14 @@ class CorpusRun:
     """Shared tables of one run over the tables in ``base_dir``."""
 
     def __init__(self, spark: SparkSession, base_dir: str, vocab_size: int = cnt.VOCAB_SIZE,
-                 work_dir: str | None = None):
+                 work_dir: str | None = None, documents: DataFrame | None = None):
         self.spark = spark
         self.base_dir = base_dir
         self.vocab_size = vocab_size
         self.work_dir = work_dir or workspace(spark, "corpus")
+        if documents is not None:
+            # Documents built elsewhere (for example from a folder of files).
+            self.__dict__["documents"] = documents
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
