@@ -76,16 +76,22 @@ def corpus_summary(tokens: DataFrame, vocab: DataFrame) -> DataFrame:
     return docs.crossJoin(v).select("n_docs", "vocab_size", "n_tokens")
 
 
-def count_vectors(tokens: DataFrame, vocab: DataFrame, output_col: str = "features") -> DataFrame:
-    """``doc_id, features``: sparse count vectors over the vocabulary, for the topic model.
+def vectorizer(vocab: DataFrame, output_col: str = "features") -> CountVectorizerModel:
+    """A count vectoriser whose vector index ``i`` is vocabulary term ``term_id = i``.
 
     The vocabulary is bounded by its size parameter, so it travels to the
     tasks inside the vectoriser; documents are vectorised where they lie,
     without a shuffle.
     """
     terms = [r["term"] for r in vocab.orderBy("term_id").select("term").toLocalIterator()]
-    model = CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol=output_col)
-    return model.transform(tokens.select("doc_id", "tokens")).select("doc_id", output_col)
+    return CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol=output_col)
+
+
+def count_vectors(tokens: DataFrame, vocab: DataFrame, output_col: str = "features",
+                  model: CountVectorizerModel | None = None) -> DataFrame:
+    """``doc_id, features``: sparse count vectors over the vocabulary, for the topic model."""
+    model = model or vectorizer(vocab, output_col)
+    return model.transform(tokens.select("doc_id", "tokens")).select("doc_id", model.getOutputCol())
 
 
 def approx_distinct_terms(tokens: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -40,10 +40,10 @@ class TopicSettings:
         return alg
 
 
-def lda_features(tokens: DataFrame, vocab: DataFrame) -> DataFrame:
+def lda_features(tokens: DataFrame, vocab: DataFrame, model=None) -> DataFrame:
     """``doc_id, features`` for documents with at least one vocabulary term."""
     with_terms = doc_term_matrix(tokens, vocab).select("doc_id").distinct()
-    vectors = count_vectors(tokens, vocab)
+    vectors = count_vectors(tokens, vocab, model=model)
     return vectors.join(with_terms, "doc_id", "left_semi")
 
 
