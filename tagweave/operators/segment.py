@@ -74,25 +74,31 @@ def segment_runs(han_runs: DataFrame, dictionary: Dictionaries) -> DataFrame:
     """``run, tokens``: forward maximum matching of each distinct Han run."""
     runs = han_runs.select("run").distinct()
     n = F.length("run")
-    cand = runs.select("run", F.explode(F.sequence(F.lit(0), n - 1)).alias("i"))
+    cand = runs.select("run", F.explode(
+        F.when(n >= 2, F.sequence(F.lit(0), n - 2)).otherwise(F.array().cast("array<int>"))).alias("i"))
+    # Candidate words of two characters or more; single characters need no lookup.
+    top = F.least(F.lit(dictionary.max_word_len), n - F.col("i"))
     cand = cand.select("run", "i", F.explode(
-        F.sequence(F.lit(1), F.least(F.lit(dictionary.max_word_len), n - F.col("i")))).alias("L"))
+        F.when(top >= 2, F.sequence(F.lit(2), top)).otherwise(F.array().cast("array<int>"))).alias("L"))
     cand = cand.withColumn("w", F.substring("run", F.col("i") + 1, F.col("L")))
     seg = broadcast_if_small(dictionary.segmentation.withColumnRenamed("term", "w_dict"))
-    matched = (cand.join(seg, cand["w"] == seg["w_dict"], "left")
-               .where((F.col("L") == 1) | F.col("w_dict").isNotNull()))
-    # Sorted by position, longest first: the first entry at the walk's next
-    # position is the longest dictionary word (or the single character).
+    matched = cand.join(seg, cand["w"] == seg["w_dict"], "inner")
+    # Sorted by position, longest first: the first match at or after the walk's
+    # next position is the longest word starting there.
     spans = matched.groupBy("run").agg(
         F.array_sort(F.collect_list(F.struct("i", (-F.col("L")).alias("negL")))).alias("spans"))
-    walk = F.expr("""
-        aggregate(spans,
+    spans = runs.join(spans, "run", "left")
+    # Positions from a to b - 1 as single characters ('sequence' would count down when b <= a).
+    singles = ("transform(if({a} < {b}, sequence({a}, {b} - 1), cast(array() as array<int>)), "
+               "p -> named_struct('i', p, 'len', 1))")
+    walk = F.expr(f"""
+        aggregate(coalesce(spans, cast(array() as array<struct<i:int,negL:int>>)),
                   named_struct('nxt', 0, 'out', cast(array() as array<struct<i:int,len:int>>)),
-                  (acc, s) -> if(s.i = acc.nxt,
+                  (acc, s) -> if(s.i < acc.nxt, acc,
                                  named_struct('nxt', s.i - s.negL,
-                                              'out', concat(acc.out, array(named_struct('i', s.i, 'len', -s.negL)))),
-                                 acc),
-                  acc -> acc.out)
+                                              'out', concat(acc.out, {singles.format(a="acc.nxt", b="s.i")},
+                                                            array(named_struct('i', s.i, 'len', -s.negL))))),
+                  acc -> concat(acc.out, {singles.format(a="acc.nxt", b="length(run)")}))
     """)
     tokens = F.transform(walk, lambda s: F.substring(F.col("run"), s["i"] + 1, s["len"]))
     return spans.select("run", tokens.alias("tokens"))

@@ -21,22 +21,34 @@ LETTER_RUN = r"\p{L}+"
 
 def term_frequencies(tokens: DataFrame) -> DataFrame:
     """``doc_id, term, tf``: the count of each distinct term in each document."""
-    return exploded_terms(tokens).groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("tf"))
+    return occurrence_counts(exploded_terms(tokens))
 
 
-def _idf(df_col: str, n_docs: DataFrame) -> F.Column:
-    return F.log((F.col("N") + 1) / (F.col(df_col) + 1))
+def occurrence_counts(terms: DataFrame) -> DataFrame:
+    """``doc_id, term, tf`` from one row per token occurrence (``doc_id, term``)."""
+    return terms.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
-def inverse_doc_freq(tf: DataFrame, n_docs: DataFrame, key: str = "term") -> DataFrame:
-    """``key, df, idf`` from per-document counts; ``n_docs`` is a one-row table with ``N``."""
-    df = tf.groupBy(key).agg(F.count(F.lit(1)).alias("df"))
-    return df.crossJoin(F.broadcast(n_docs)).select(key, "df", _idf("df", n_docs).alias("idf"))
+def idf_value(df: F.Column, n_docs: int) -> F.Column:
+    """``ln((N + 1) / (df + 1))``, natural log, no minimum document frequency."""
+    return F.log(F.lit(float(n_docs + 1)) / (df + 1))
 
 
-def document_count(tokens: DataFrame) -> DataFrame:
-    """One row, ``N``: the number of documents, token-less ones included."""
-    return tokens.agg(F.count(F.lit(1)).alias("N"))
+def inverse_doc_freq(tf: DataFrame, n_docs: int, key: str = "term") -> DataFrame:
+    """``key, df, idf`` from per-document counts over ``n_docs`` documents.
+
+    ``n_docs`` is a number rather than a joined table, so the planner sees
+    the IDF table's real size and can broadcast it or shuffle it by key.
+    """
+    # Reading ``tf`` keeps the per-document aggregate identical to the one the
+    # score join reads, so Spark reuses its shuffle instead of tokenising twice.
+    df = tf.groupBy(key).agg(F.count_if(F.col("tf") > 0).alias("df"))
+    return df.select(key, "df", idf_value(F.col("df"), n_docs).alias("idf"))
+
+
+def document_count(tokens: DataFrame) -> int:
+    """The number of documents, token-less ones included (a count that reads no text)."""
+    return tokens.select("doc_id").count()
 
 
 def tfidf_scores(tf: DataFrame, idf: DataFrame, key: str = "term") -> DataFrame:
@@ -76,7 +88,7 @@ def bucket_terms(tokens: DataFrame, width: int = HASH_WIDTH) -> DataFrame:
             .groupBy("bucket").agg(F.min("term").alias("term"), F.count(F.lit(1)).alias("n_terms")))
 
 
-def top_hashed_terms(htf: DataFrame, buckets: DataFrame, n_docs: DataFrame, n: int = TOP_TERMS) -> DataFrame:
+def top_hashed_terms(htf: DataFrame, buckets: DataFrame, n_docs: int, n: int = TOP_TERMS) -> DataFrame:
     """``doc_id, rank, bucket, term, score``: top buckets by TF-IDF, shown through their term.
 
     The bucket table has at most ``width`` rows, so it is broadcast.
@@ -94,8 +106,12 @@ def letter_run_tokens(docs: DataFrame, text_col: str = "text", min_len: int = 2)
     return docs.select("doc_id", toks.alias("tokens"))
 
 
-def top_tfidf(tokens: DataFrame, n: int = TOP_TERMS) -> DataFrame:
-    """``doc_id, rank, term, score``: the ``n`` most distinctive terms of each document."""
+def top_tfidf(tokens: DataFrame, n_docs: int, n: int = TOP_TERMS) -> DataFrame:
+    """``doc_id, rank, term, score``: the ``n`` most distinctive terms of each document.
+
+    ``tokens`` is ``doc_id, tokens``; ``n_docs`` counts every document,
+    token-less ones included.
+    """
     tf = term_frequencies(tokens)
-    idf = inverse_doc_freq(tf, document_count(tokens))
+    idf = inverse_doc_freq(tf, n_docs)
     return top_terms(tfidf_scores(tf, idf), n).select("doc_id", "rank", "term", "score")

@@ -77,7 +77,7 @@ class CorpusRun:
         return wt.term_frequencies(self.tokens)
 
     @cached_property
-    def n_docs(self) -> DataFrame:
+    def n_docs(self) -> int:
         return wt.document_count(self.tokens)
 
     @cached_property
@@ -281,7 +281,7 @@ def top_tfidf_terms_hashed(spark: SparkSession, base_dir: str) -> DataFrame:
 def top_terms_latin_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top four TF-IDF letter-run words of each row of the multilingual documents table."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    return wt.top_tfidf(wt.letter_run_tokens(docs))
+    return wt.top_tfidf(wt.letter_run_tokens(docs), docs.count())
 
 
 # Stand-in topics and records ------------------------------------------------

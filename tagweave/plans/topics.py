@@ -23,10 +23,6 @@ class TopicRun(CorpusRun):
     def features(self) -> DataFrame:
         return self.save(tp.lda_features(self.tokens, self.vocabulary), "features")
 
-    @cached_property
-    def n_docs_value(self) -> int:
-        return self.tokens.count()
-
     @cached_property
     def model(self) -> LDAModel:
         model = tp.fit_lda(self.features, self.settings, self.features.count())
@@ -36,7 +32,7 @@ class TopicRun(CorpusRun):
     def summary(self) -> DataFrame:
         ll = tp.log_likelihood(self.model, self.features)
         row = [(self.settings.checked_algorithm(), self.settings.k, self.settings.max_iter,
-                self.n_docs_value, self.vocabulary.count(), ll, ll / max(self.n_docs_value, 1),
+                self.n_docs, self.vocabulary.count(), ll, ll / max(self.n_docs, 1),
                 f"{self.work_dir}/model")]
         return self.spark.createDataFrame(
             row, "algorithm string, k int, iterations int, n_docs long, vocab_size long, "
