@@ -59,7 +59,7 @@ def scan_corpus(spark: SparkSession, root: str, glob: str | None = None) -> Data
 
     Lists recursively with Spark's binary-file source (optionally filtered by
     a file-name ``glob``) without reading contents.  ``path`` is relative to
-    ``root`` and URI-encoded as the source gives it; empty files and names
+    ``root`` with each space written as ``%20``; empty files and names
     starting with '_' or '.' are left out.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
@@ -67,7 +67,8 @@ def scan_corpus(spark: SparkSession, root: str, glob: str | None = None) -> Data
         reader = reader.option("pathGlobFilter", glob)
     listing = reader.load(root).select("path", "length", "modificationTime")
     root_uri = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root).toUri().getPath().rstrip("/")
-    rel = F.regexp_replace("path", r"^[a-z]+:(//[^/]*)?" + _regex_quote(root_uri), "")
+    rel = F.replace(F.regexp_replace("path", r"^[a-z]+:(//[^/]*)?" + _regex_quote(root_uri), ""),
+                    F.lit(" "), F.lit("%20"))
     name = file_name(F.col("path"))
     return (listing.where((F.col("length") > 0) & ~name.startswith("_") & ~name.startswith("."))
             .select(rel.alias("path"), F.col("length").cast("long"),
