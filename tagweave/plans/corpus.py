@@ -157,6 +157,11 @@ def load_pos_lexicon(spark: SparkSession, base_dir: str) -> DataFrame:
     return lex.load_pos_lexicon(lines)
 
 
+def lexicon_malformed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dictionary lines skipped when loading: blank lines and words without a tag."""
+    return lex.malformed_lexicon_lines(read_table(spark, base_dir, "pos_lexicon"))
+
+
 def lexicon_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dictionary words listed with more than one tag, and the winning tag."""
     return lex.lexicon_conflicts(read_table(spark, base_dir, "pos_lexicon"))

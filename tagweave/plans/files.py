@@ -78,6 +78,11 @@ def extract_custom_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return fs.extract_custom(_files(spark, base_dir), PDF_EXTRACTORS).select("path", "status", "text")
 
 
+def extraction_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every file once with its suffix, format, size, status, text and error message."""
+    return fs.extraction_outcomes(_files(spark, base_dir), pdf_extractors=PDF_EXTRACTORS)
+
+
 def extraction_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Files counted by format and extraction outcome."""
     outcomes = fs.extraction_outcomes(_files(spark, base_dir), pdf_extractors=PDF_EXTRACTORS)
