@@ -58,3 +58,10 @@ def format_records(records: DataFrame) -> DataFrame:
         F.col("topic").cast("string").alias("topic"),
         F.col("rate").cast("string").alias("rate"),
         "content")
+
+
+def write_records(records: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
+    """Write records as a table (``parquet``) or as JSON lines (``json``)."""
+    if fmt not in ("parquet", "json"):
+        raise ValueError("fmt must be 'parquet' or 'json'")
+    records.write.mode(mode).format(fmt).save(path)
