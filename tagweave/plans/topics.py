@@ -8,7 +8,9 @@ from pyspark.ml.clustering import LDAModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagweave.operators import em_topics as em
 from tagweave.operators import topics as tp
+from tagweave.operators.counts import doc_term_matrix
 from tagweave.plans.corpus import CorpusRun
 
 
@@ -82,3 +84,22 @@ def infer_topics_new_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     model = tp.fit_lda(train, run.settings)
     apply_to = run.features.join(new, "doc_id", "left_semi")
     return tp.infer_dominant_topics(model, apply_to)
+
+
+def resume_topic_fit_after_stop(spark: SparkSession, base_dir: str) -> DataFrame:
+    """An EM fit stopped after 8 of 20 iterations, restarted from its written state and finished.
+
+    Returns the finished fit's 15 heaviest terms per topic with the
+    iteration it resumed from.
+    """
+    run = CorpusRun(spark, base_dir)
+    edges = run.save(doc_term_matrix(run.tokens, run.vocabulary), "edges")
+    settings = em.EMSettings(k=50, max_iter=20)
+    vocab_size = run.vocabulary.count()
+    work = f"{run.work_dir}/em"
+    stopped = em.fit_em(spark, edges, vocab_size, work, settings, stop_after=8)
+    resumed_from = em.last_complete_iteration(spark, work, settings.max_iter)
+    done = em.fit_em(spark, edges, vocab_size, work, settings)
+    topics = em.em_topics(spark, work, done, run.vocabulary, settings)
+    return topics.select("*", F.lit(stopped).alias("stopped_at"), F.lit(resumed_from).alias("resumed_from"),
+                         F.lit(done).alias("iterations"))

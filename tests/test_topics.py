@@ -57,3 +57,28 @@ def test_settings_are_checked():
     assert tp.TopicSettings(algorithm="EM").checked_algorithm() == "em"
     assert tp.online_batch_fraction(1) == 1.0
     assert tp.online_batch_fraction(100) == pytest.approx(0.06)
+
+
+def test_em_fit_resumes_to_the_same_result(spark, tmp_path):
+    from tagweave.operators import em_topics as em
+    corpus = planted(spark, n_docs=30, extra_empty=False).select("doc_id", "tokens")
+    vocab = cnt.build_vocabulary(cnt.term_counts(corpus), size=-1)
+    edges = cnt.doc_term_matrix(corpus, vocab).cache()
+    settings = em.EMSettings(k=3, max_iter=6, seed=5)
+    straight = str(tmp_path / "straight")
+    assert em.fit_em(spark, edges, 60, straight, settings) == 6
+    interrupted = str(tmp_path / "interrupted")
+    assert em.fit_em(spark, edges, 60, interrupted, settings, stop_after=2) == 2
+    assert em.last_complete_iteration(spark, interrupted, 6) == 2
+    assert em.fit_em(spark, edges, 60, interrupted, settings) == 6
+    a = sorted((r.topic, r.rank, r.term, round(r.weight, 9)) for r in em.em_topics(spark, straight, 6, vocab, settings, 5).collect())
+    b = sorted((r.topic, r.rank, r.term, round(r.weight, 9)) for r in em.em_topics(spark, interrupted, 6, vocab, settings, 5).collect())
+    assert a == b
+    mixtures = em.em_doc_mixtures(spark, interrupted, 6, settings).collect()
+    assert len(mixtures) == 30 and all(abs(sum(r.distribution) - 1) < 1e-9 for r in mixtures)
+    # The planted groups separate: documents of one group share their dominant topic.
+    groups = {}
+    for r in mixtures:
+        top = max(range(3), key=lambda t: r.distribution[t])
+        groups.setdefault(r.doc_id % 3, set()).add(top)
+    assert all(len(v) == 1 for v in groups.values()) and len(set().union(*groups.values())) == 3
