@@ -6,7 +6,7 @@ import pytest
 
 from compare import diff
 from conftest import data_dir
-from tagweave.plans import corpus
+from tagweave.plans import corpus, files, files_sql
 from tagweave.plans import corpus_sql as sql
 
 CASES = [
@@ -52,3 +52,10 @@ def test_job_matches_reference_sql(spark, folder, name, statement):
     base = data_dir(folder)
     problem = diff(getattr(corpus, name)(spark, base), base, statement)
     assert problem is None, problem
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_routing_matches_reference_sql(spark, folder):
+    base = data_dir(folder)
+    problem = diff(files.route_by_suffix(spark, base), base, files_sql.ROUTE_BY_SUFFIX_SQL)
+    assert problem is None, problem
