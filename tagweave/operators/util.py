@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, known_rows: int | None = None) -> DataFrame:
     """Hint ``df`` for broadcast if it has at most ``max_rows`` rows.
 
-    The count is one extra job over a table that is small by nature
-    (dictionaries, vocabularies, topic labels); a table over the bound is
-    returned unchanged, so the join falls back to a shuffle.
+    ``known_rows`` is a count taken earlier; otherwise the count is one
+    extra job over a table that is small by nature (dictionaries,
+    vocabularies, topic labels).  A table over the bound is returned
+    unchanged, so the join falls back to a shuffle.
     """
-    n = df.limit(max_rows + 1).count()
+    n = known_rows if known_rows is not None else df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 
