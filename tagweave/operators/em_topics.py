@@ -15,12 +15,14 @@ numpy over Arrow batches.  Sums are taken over ``(document, topic)`` and
 ``(term, topic)`` pairs with map-side combining, so a term present in every
 document is never gathered into one group, and only k values per key are
 gathered afterwards.  After every iteration the new
-state is written to ``<work>/iter-NNNN``; a fit that stops for any reason is
-resumed from the last complete iteration and finishes the remaining ones.
+state is written to a fresh ``<work>/iter-NNNN-<attempt>`` folder (nothing is
+overwritten or deleted); a fit that stops for any reason is resumed from the
+last complete iteration and finishes the remaining ones.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 import numpy as np
@@ -54,14 +56,27 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _iter_dir(work_dir: str, i: int) -> str:
-    return f"{work_dir}/iter-{i:04d}"
+def _new_iter_dir(work_dir: str, i: int) -> str:
+    return f"{work_dir}/iter-{i:04d}-{uuid.uuid4().hex[:12]}"
+
+
+def _iter_dir(spark: SparkSession, work_dir: str, i: int) -> str | None:
+    """The folder holding iteration ``i``'s complete state, or None."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{work_dir}/iter-{i:04d}-*")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern) or []
+    for status in sorted(found, key=lambda st: st.getPath().toString()):
+        path = status.getPath().toString()
+        if _exists(spark, f"{path}/totals/{DONE_MARK}"):
+            return path
+    return None
 
 
 def last_complete_iteration(spark: SparkSession, work_dir: str, max_iter: int) -> int:
     """The highest iteration whose state was fully written (0 is the initial state), or -1."""
     for i in range(max_iter, -1, -1):
-        if _exists(spark, f"{_iter_dir(work_dir, i)}/totals/{DONE_MARK}"):
+        if _iter_dir(spark, work_dir, i) is not None:
             return i
     return -1
 
@@ -77,11 +92,12 @@ def _per_topic_sums(contrib: DataFrame, key: str, out: str) -> DataFrame:
 def _state_from_contributions(spark: SparkSession, contrib: DataFrame, k: int, out_dir: str) -> None:
     """Sum ``doc_id, term_id, c`` (c: array of k) into document, term and topic totals; write them."""
     contrib = contrib.persist()
-    _per_topic_sums(contrib, "doc_id", "nd").write.mode("overwrite").parquet(f"{out_dir}/docs")
-    _per_topic_sums(contrib, "term_id", "nw").write.mode("overwrite").parquet(f"{out_dir}/terms")
+    _per_topic_sums(contrib, "doc_id", "nd").write.parquet(f"{out_dir}/docs")
+    _per_topic_sums(contrib, "term_id", "nw").write.parquet(f"{out_dir}/terms")
     totals = (spark.read.parquet(f"{out_dir}/terms")
               .select(F.posexplode("nw").alias("topic", "v")).groupBy("topic").agg(F.sum("v").alias("n")))
-    totals.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/totals")
+    # Written last: its success marker makes the iteration complete.
+    totals.coalesce(1).write.parquet(f"{out_dir}/totals")
     contrib.unpersist()
 
 
@@ -148,15 +164,15 @@ def fit_em(spark: SparkSession, edges: DataFrame, vocab_size: int, work_dir: str
     """
     last = last_complete_iteration(spark, work_dir, settings.max_iter)
     if last < 0:
-        _state_from_contributions(spark, _initial_contributions(edges, settings), settings.k, _iter_dir(work_dir, 0))
+        _state_from_contributions(spark, _initial_contributions(edges, settings), settings.k, _new_iter_dir(work_dir, 0))
         last = 0
     target = settings.max_iter if stop_after is None else min(stop_after, settings.max_iter)
     for i in range(last + 1, target + 1):
-        prev = _iter_dir(work_dir, i - 1)
+        prev = _iter_dir(spark, work_dir, i - 1)
         totals = _totals(spark, prev, settings.k)
         contrib = _step_contributions(edges, spark.read.parquet(f"{prev}/docs"), spark.read.parquet(f"{prev}/terms"),
                                       totals, vocab_size, settings)
-        _state_from_contributions(spark, contrib, settings.k, _iter_dir(work_dir, i))
+        _state_from_contributions(spark, contrib, settings.k, _new_iter_dir(work_dir, i))
         last = i
     return last
 
@@ -164,7 +180,7 @@ def fit_em(spark: SparkSession, edges: DataFrame, vocab_size: int, work_dir: str
 def em_topics(spark: SparkSession, work_dir: str, iteration: int, vocab: DataFrame, settings: EMSettings,
               n: int = 15) -> DataFrame:
     """``topic, rank, term, weight`` of a written iteration; weight is the topic's term probability."""
-    out = _iter_dir(work_dir, iteration)
+    out = _iter_dir(spark, work_dir, iteration)
     totals = _totals(spark, out, settings.k)
     eta = settings.term_prior
     w_count = vocab.count()
@@ -182,7 +198,7 @@ def em_topics(spark: SparkSession, work_dir: str, iteration: int, vocab: DataFra
 def em_doc_mixtures(spark: SparkSession, work_dir: str, iteration: int, settings: EMSettings) -> DataFrame:
     """``doc_id, distribution``: each document's topic mixture, ``(N_dk + alpha - 1)`` normalised."""
     alpha = settings.doc_prior
-    docs = spark.read.parquet(f"{_iter_dir(work_dir, iteration)}/docs")
+    docs = spark.read.parquet(f"{_iter_dir(spark, work_dir, iteration)}/docs")
     shifted = F.transform("nd", lambda x: x + alpha - 1.0)
     total = F.aggregate(shifted, F.lit(0.0), lambda a, x: a + x)
     return docs.select("doc_id", F.transform(shifted, lambda x: x / total).alias("distribution"))

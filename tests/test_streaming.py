@@ -99,3 +99,20 @@ def test_file_ingest_stream_restart_writes_each_file_once(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert got.select("path").distinct().count() == got.count() == 9
     assert got.where(F.col("status") != "ok").count() == 0
+
+
+def test_replayed_batch_is_counted_once(spark):
+    lex = spark.createDataFrame([(1, "甲乙 n"), (2, "乙丙丁 n")], "line_no long, line string")
+    wl = spark.createDataFrame([("stop", 1, "x")], "list_name string, line_no long, line string")
+    d = seg.Dictionaries.from_lines(lex, wl)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    process = incremental.term_count_batch(spark, d, f"{work}/documents", f"{work}/term_deltas")
+    first = spark.createDataFrame(ROWS[:3], FEED)
+    second = spark.createDataFrame(ROWS[3:], FEED)
+    process(first, 0)
+    process(first, 0)      # the same batch again, as after a failure before its commit
+    process(second, 1)
+    got = {r.term: r.n for r in incremental.read_term_counts(spark, work).collect()}
+    docs = prepare_documents(latest_document_versions(spark.createDataFrame(ROWS, FEED)))
+    want = {r.term: r.n for r in cnt.term_counts(seg.tokenize_documents(docs, d)).collect()}
+    assert got == want
