@@ -7,6 +7,7 @@ third of the corpus is reduced on every map task before it is shuffled.
 
 from __future__ import annotations
 
+import math
 from typing import Iterator
 
 import pandas as pd
@@ -120,7 +121,7 @@ def approx_frequent_terms(tokens: DataFrame, support: float = 0.001, error: floa
     count and at most ``error * T`` below it, so terms with
     ``n_est >= (support - error) * T`` include every term with ``n >= support * T``.
     """
-    k = int(-(-1 // error))
+    k = math.ceil(1.0 / error - 1e-9)
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         local: pd.Series | None = None
