@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tagweave.sources.tables import read_table
 
-from . import license_scan, simhash, token_counts
+from . import decontaminate, license_scan, quality, repeats, sharding, simhash, token_counts
 
 # A document of more tokens does not fit the model's context.
 CONTEXT_TOKENS = 1024
@@ -30,3 +30,23 @@ def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality measures and verdict of every document."""
+    return quality.quality_report(read_table(spark, base_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Benchmark items that documents contain."""
+    return decontaminate.contaminated(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without its passages that occur more than once."""
+    return repeats.remove_repeats(read_table(spark, base_dir, "documents")).drop("kept")
+
+
+def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Eight equal shards of all documents."""
+    return sharding.sharded(read_table(spark, base_dir, "documents"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tagweave.session import workspace
 
@@ -18,3 +19,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = workspace(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def hinted(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint if a count shows at most ``max_rows`` rows, else as it is.
+
+    For narrow, written tables only: the count is an extra read, and the rows must be of a few
+    fields, so that the bound on rows bounds the bytes.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
