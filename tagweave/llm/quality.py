@@ -59,8 +59,10 @@ def measured(docs: DataFrame, text_col: str = "text", host_col: str = "source")
     # Each repeated window covers its words up to the next repeated window.
     covered = F.aggregate(F.transform("starts", lambda p, k: F.least(F.lit(WINDOW), F.coalesce(F.get("starts", k + 1) - p, F.lit(WINDOW)))),
                           F.lit(0), lambda a, x: a + x)
-    return rows.select("row", "host", "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines",
-                       F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"))
+    measures = F.struct("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines",
+                        F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"))
+    # As a generator's output, the measures are made once per row; a filter on them would otherwise repeat their expressions.
+    return rows.select("row", "host", F.inline(F.array(measures)))
 
 
 def base_failed() -> Column:

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from tagweave.sources.tables import read_table
 
-from . import decontaminate, license_scan, quality, repeats, sharding, simhash, token_counts
+from . import decontaminate, license_scan, mixing, quality, repeats, sharding, simhash, token_counts, toxicity
 
 # A document of more tokens does not fit the model's context.
 CONTEXT_TOKENS = 1024
+# The languages' shares of the tokens in the mix.
+LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
 
 
 def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -50,3 +52,19 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Eight equal shards of all documents."""
     return sharding.sharded(read_table(spark, base_dir, "documents"))
+
+
+def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The toxicity of every document."""
+    return toxicity.toxicity_report(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
+def language_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often to use each document so that the languages get their shares of the tokens."""
+    docs = read_table(spark, base_dir, "documents")
+    return mixing.mixed(docs, language_labels(docs, read_table(spark, base_dir, "labels")), LANGUAGE_WEIGHTS)
+
+
+def language_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The reviewed documents with their language as the domain."""
+    return docs.join(labels.select("doc_id"), "doc_id", "left_semi").select("doc_id", "text", F.col("lang").alias("domain"))
