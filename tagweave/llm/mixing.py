@@ -24,14 +24,14 @@ LABELLED_ROWS = 5000  # the classifier learns from at most so many
 STEPS = 40
 
 
-def domain_classifier(labelled: DataFrame, domains: list[str], max_rows: int = LABELLED_ROWS) -> PipelineModel:
-    """Fit word features and a softmax classifier to rows of ``doc_id``, ``text`` and ``domain``.
+def domain_classifier(docs: DataFrame, labelled: DataFrame, domains: list[str], max_rows: int = LABELLED_ROWS) -> PipelineModel:
+    """Fit word features and a softmax classifier to the texts of rows of ``doc_id`` and ``domain``.
 
-    Takes up to ``max_rows`` rows in the order of a hash of their id.
+    Takes up to ``max_rows`` rows in the order of a hash of their id, before any text is read.
     """
     number = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
-    rows = (labelled.where(F.col("domain").isin(domains)).select("doc_id", "domain").orderBy(F.xxhash64("doc_id")).limit(max_rows))
-    rows = written(labelled.select("doc_id", "text").join(F.broadcast(rows), "doc_id")
+    rows = written(labelled.where(F.col("domain").isin(domains)).select("doc_id", "domain").orderBy(F.xxhash64("doc_id"), "domain").limit(max_rows), "labelled-rows")
+    rows = written(docs.select("doc_id", "text").join(F.broadcast(rows), "doc_id")
                    .select(F.coalesce("text", F.lit("")).alias("text"), number.cast("double").alias("label")), "labelled-texts")
     steps = [RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{M}]+"),
              HashingTF(inputCol="words", outputCol="counts", numFeatures=1 << 12),
@@ -79,13 +79,13 @@ def mixed(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], le
 
     ``copies`` rounds the rate up or down by a hash of the id, so that copies add up to the rates.
     Null and empty texts have no tokens.  Rows that share an id get the same copies if their
-    texts are equal.  With no labelled row, or of one domain only, every rate is 1.
+    texts are equal.  ``labelled`` has ``doc_id`` and ``domain``.  With no labelled row, or of one domain only, every rate is 1.
     """
     domains = [r["domain"] for r in labelled.where(F.col("domain").isin(list(targets))).select("domain").distinct().orderBy("domain").collect()]
     if len(domains) < 2:
         return docs.select("doc_id", F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[^\p{L}\p{M}]+"), "")).cast("long").alias("tokens"),
                            F.create_map().cast("map<string,double>").alias("shares"), F.lit(1.0).alias("rate"), F.lit(1).alias("copies"))
-    members = written(memberships(docs, domain_classifier(labelled, domains)), "memberships")
+    members = written(memberships(docs, domain_classifier(docs, labelled, domains)), "memberships")
     total = sum(targets[d] for d in domains)
     rate = fit_rates(members, [targets[d] / total for d in domains], least, growth)
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 20)) / F.lit(float(1 << 20))

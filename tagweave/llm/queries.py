@@ -67,4 +67,4 @@ def language_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def language_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The reviewed documents with their language as the domain."""
-    return docs.join(labels.select("doc_id"), "doc_id", "left_semi").select("doc_id", "text", F.col("lang").alias("domain"))
+    return docs.select("doc_id", "lang").join(labels.select("doc_id"), "doc_id", "left_semi").select("doc_id", F.col("lang").alias("domain"))
