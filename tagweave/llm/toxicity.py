@@ -23,8 +23,8 @@ from .arrow import text_slices
 WORDS = re.compile(r"[^\W_]+")
 WINDOW, STRIDE = 64, 48  # words
 WORD_ROWS, GRAM_ROWS, WIDTH, HIDDEN = 1 << 14, 1 << 14, 12, 12
-TRAINING_TEXTS = 3000  # at most; half of them toxic where there are enough
-TRAINING_CHARS = 20_000  # labelled texts longer than this are not trained on
+TRAINING_TEXTS = 2000  # at most; half of them toxic where there are enough
+TRAINING_CHARS = 5_000  # labelled texts longer than this are not trained on
 KNOWN_WORDS = 200_000  # words whose inputs a task remembers before it starts anew
 
 
@@ -145,7 +145,7 @@ def spread(texts: list[str], lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
     return np.array(found, np.int32).reshape(-1, WINDOW), np.array(owner, np.int64)
 
 
-def train(texts: list[str], labels: list[int], epochs: int = 5, batch: int = 256, seed: int = 3) -> Network:
+def train(texts: list[str], labels: list[int], epochs: int = 4, batch: int = 256, seed: int = 3) -> Network:
     """Fit a network to labelled texts."""
     net, rng, lexicon = Network(), np.random.default_rng(seed), Lexicon()
     if not texts or len(set(labels)) < 2:
