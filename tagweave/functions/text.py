@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 # Leading blank lines: the longest prefix that is white space ending in "\n".
 LEADING_BLANK_LINES = r"^\s*\n"
 # White space up to a line end: trailing spaces and the blank lines after it.
-BLANK_RUN_TO_NEWLINE = r"\s*\n"
+# It starts only where no white space stands before, so a long blank run is read once.
+BLANK_RUN_TO_NEWLINE = r"(?<!\s)\s*\n"
 
 
 def normalize_whitespace(text: Column) -> Column:

@@ -12,15 +12,12 @@ from typing import Iterator
 
 import pandas as pd
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagweave.operators.util import broadcast_if_small, dense_sequence
 
 VOCAB_SIZE = 30_000
-# Above this size the vocabulary is numbered by a distributed range sort
-# rather than one bounded top-k.
-TOP_K_MAX = 1_000_000
 
 
 def exploded_terms(tokens: DataFrame) -> DataFrame:
@@ -44,17 +41,10 @@ def distinct_terms(tokens: DataFrame) -> DataFrame:
 def build_vocabulary(counts: DataFrame, size: int = VOCAB_SIZE, min_count: int = 1) -> DataFrame:
     """``term_id, term, n``: the ``size`` most frequent terms (-1: all), numbered by falling count.
 
-    Ties are broken by term in code-point order.  A bounded size is a
-    top-k (each task keeps its best ``size`` rows), then numbered inside that
-    bounded result; an unbounded or very large size is numbered with the
-    distributed dense sequence.
+    Ties are broken by term in code-point order.  The terms are range-partitioned
+    and numbered with per-partition offsets, whatever the size.
     """
     eligible = counts.where(F.col("n") >= min_count)
-    order = [F.col("n").desc(), F.col("term").asc()]
-    if 0 <= size <= TOP_K_MAX:
-        top = eligible.orderBy(*order).limit(size)
-        w = Window.orderBy(*order)
-        return top.select((F.row_number().over(w) - 1).cast("int").alias("term_id"), "term", "n")
     keyed = eligible.withColumn("neg_n", -F.col("n"))
     numbered = dense_sequence(keyed, ["neg_n", "term"], out_col="term_id")
     if size >= 0:

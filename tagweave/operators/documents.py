@@ -23,7 +23,7 @@ def latest_document_versions(doc_texts: DataFrame) -> DataFrame:
     The winner has the greatest ``updated_at``, then the greatest
     ``ingested_at``, then the greatest text (code-point order, null lowest);
     path and source break any remaining tie so the result is deterministic.
-    A ``max`` over a struct is an ordinary hash aggregate, so the map side
+    A ``max`` over a struct with strings is a sort aggregate; its map side
     combines repeated deliveries and versions before the shuffle, and a late
     older version can never win.
     """

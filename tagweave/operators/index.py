@@ -31,11 +31,13 @@ def upsert_index_records(old: DataFrame, new: DataFrame) -> DataFrame:
     """Merge a run's records into the index by document: new records replace stored ones.
 
     Both sides are unioned with a priority flag and reduced per document in
-    one aggregation (one shuffle of both sides, like a full outer join).
+    one aggregation (one shuffle of both sides, like a full outer join).  Of
+    several records of a run for one document, the greatest by its fields stays,
+    whatever their order.
     """
     o = old.select(*INDEX_FIELDS, F.lit(False).alias("from_run"))
     n = new.select(*INDEX_FIELDS, F.lit(True).alias("from_run"))
-    best = F.max_by(F.struct(*STORED_FIELDS, "from_run"), F.col("from_run")).alias("w")
+    best = F.max(F.struct("from_run", *STORED_FIELDS)).alias("w")
     return (o.unionByName(n).groupBy("document").agg(best)
             .select("document", *[F.col(f"w.{c}").alias(c) for c in STORED_FIELDS], "w.from_run"))
 

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagweave.operators.util import broadcast_if_small
+from tagweave.operators.util import broadcast_if_small, data_bytes
 from tagweave.sources.lexicon import load_pos_lexicon, load_word_lists
 
 # A token run: ASCII letters and digits, or Han characters.
@@ -39,7 +39,7 @@ class Dictionaries:
     ``lexicon``: term, tag, line_no.  ``words``: list_name, term.
     ``segmentation``: the words that can match inside a Han run.
     ``stop``: lower-cased stop words.  ``max_word_len``: longest segmentation word.
-    ``rows``: row counts of the lexicon, segmentation and stop tables, taken
+    ``sizes``: bytes of the lexicon, segmentation and stop tables, measured
     once when they are loaded, which decide whether each is broadcast.
     """
 
@@ -48,7 +48,7 @@ class Dictionaries:
     segmentation: DataFrame
     stop: DataFrame
     max_word_len: int
-    rows: dict
+    sizes: dict
 
     @classmethod
     def from_lines(cls, pos_lines: DataFrame, word_lines: DataFrame) -> "Dictionaries":
@@ -58,9 +58,9 @@ class Dictionaries:
                .where(F.col("term").rlike(HAN_ONLY)).distinct().cache())
         stop = (words.where(F.col("list_name") == "stop")
                 .select(F.lower("term").alias("stop_term")).distinct().cache())
-        longest, n_seg = seg.agg(F.max(F.length("term")), F.count(F.lit(1))).first()
-        rows = {"segmentation": n_seg, "lexicon": lexicon.count(), "stop": stop.count()}
-        return cls(lexicon, words, seg, stop, int(longest or 1), rows)
+        longest = seg.agg(F.max(F.length("term"))).first()[0]
+        sizes = {"segmentation": data_bytes(seg), "lexicon": data_bytes(lexicon), "stop": data_bytes(stop)}
+        return cls(lexicon, words, seg, stop, int(longest or 1), sizes)
 
     def release(self) -> None:
         for df in (self.lexicon, self.words, self.segmentation, self.stop):
@@ -86,7 +86,7 @@ def segment_runs(han_runs: DataFrame, dictionary: Dictionaries) -> DataFrame:
         F.when(top >= 2, F.sequence(F.lit(2), top)).otherwise(F.array().cast("array<int>"))).alias("L"))
     cand = cand.withColumn("w", F.substring("run", F.col("i") + 1, F.col("L")))
     seg = broadcast_if_small(dictionary.segmentation.withColumnRenamed("term", "w_dict"),
-                             known_rows=dictionary.rows["segmentation"])
+                             known_bytes=dictionary.sizes["segmentation"])
     matched = cand.join(seg, cand["w"] == seg["w_dict"], "inner")
     # Sorted by position, longest first: the first match at or after the walk's
     # next position is the longest word starting there.
@@ -125,14 +125,14 @@ def segment_text(docs: DataFrame, dictionary: Dictionaries) -> DataFrame:
 
 def remove_stopwords(tokens: DataFrame, dictionary: Dictionaries) -> DataFrame:
     """Drop tokens equal to a stop word, both lower-cased; positions keep their gaps."""
-    stop = broadcast_if_small(dictionary.stop, known_rows=dictionary.rows["stop"])
+    stop = broadcast_if_small(dictionary.stop, known_bytes=dictionary.sizes["stop"])
     return tokens.join(stop, F.lower(tokens["term"]) == stop["stop_term"], "left_anti")
 
 
 def tag_pos(tokens: DataFrame, dictionary: Dictionaries) -> DataFrame:
     """Attach the exactly matching lexicon tag and its word class ('-' when unknown)."""
     lex = broadcast_if_small(dictionary.lexicon.select(F.col("term").alias("lex_term"), "tag"),
-                             known_rows=dictionary.rows["lexicon"])
+                             known_bytes=dictionary.sizes["lexicon"])
     tagged = tokens.join(lex, tokens["term"] == lex["lex_term"], "left").drop("lex_term")
     return tagged.withColumn("pos_class", F.coalesce(F.substring("tag", 1, 1), F.lit("-")))
 

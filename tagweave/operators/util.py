@@ -5,22 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# A side is hinted for broadcast only when a count proves it has at most this
-# many rows; otherwise the join is left to the planner (sort-merge, or an
-# adaptive broadcast once run-time statistics show the side is small).
-BROADCAST_MAX_ROWS = 2_000_000
+# A side is hinted for broadcast only when its measured size is at most this;
+# otherwise the join is left to the planner (sort-merge, or an adaptive
+# broadcast once run-time statistics show the side is small).
+BROADCAST_MAX_BYTES = 64 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, known_rows: int | None = None) -> DataFrame:
-    """Hint ``df`` for broadcast if it has at most ``max_rows`` rows.
+def data_bytes(df: DataFrame) -> int:
+    """The size of a table's rows, written as JSON, in bytes."""
+    return df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
 
-    ``known_rows`` is a count taken earlier; otherwise the count is one
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES, known_bytes: int | None = None) -> DataFrame:
+    """Hint ``df`` for broadcast if its rows take at most ``max_bytes``.
+
+    ``known_bytes`` is a size measured earlier; otherwise measuring is one
     extra job over a table that is small by nature (dictionaries,
     vocabularies, topic labels).  A table over the bound is returned
     unchanged, so the join falls back to a shuffle.
     """
-    n = known_rows if known_rows is not None else df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = known_bytes if known_bytes is not None else data_bytes(df)
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def dense_sequence(df: DataFrame, order_cols: list, out_col: str = "seq",

@@ -341,10 +341,10 @@ def current_index_state(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def upsert_index_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The index after merging this run's stand-in records by document."""
+    """The index after merging this run's stand-in records by document, written as the new index table."""
     run = CorpusRun(spark, base_dir)
     new = rec.format_records(run.standin_records)
-    return index_ops.upsert_index_records(run.index_state, new)
+    return run.save(index_ops.upsert_index_records(run.index_state, new), "index")
 
 
 def export_search_index(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tagweave.operators import em_topics as em
 from tagweave.operators import topics as tp
-from tagweave.operators.counts import doc_term_matrix
+from tagweave.operators.counts import build_vocabulary, doc_term_matrix, term_counts
 from tagweave.plans.corpus import CorpusRun
 
 
@@ -80,9 +80,12 @@ def infer_topics_new_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     times = run.latest.select("doc_id", "updated_at")
     old = times.where(F.col("updated_at") < F.lit(cutoff)).select("doc_id")
     new = times.where(F.col("updated_at") >= F.lit(cutoff)).select("doc_id")
-    train = run.features.join(old, "doc_id", "left_semi")
-    model = tp.fit_lda(train, run.settings)
-    apply_to = run.features.join(new, "doc_id", "left_semi")
+    # Terms that only later documents use were unknown when the model was fitted.
+    seen = run.tokens.join(old, "doc_id", "left_semi")
+    vocab = run.save(build_vocabulary(term_counts(seen)), "training_vocabulary")
+    features = run.save(tp.lda_features(run.tokens, vocab), "later_features")
+    model = tp.fit_lda(features.join(old, "doc_id", "left_semi"), run.settings)
+    apply_to = features.join(new, "doc_id", "left_semi")
     return tp.infer_dominant_topics(model, apply_to)
 
 

@@ -17,17 +17,17 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app: str = "tagweave",
-                  shuffle_partitions: int = 8, checkpoint_dir: str | None = None,
+                  shuffle_partitions: int | None = None, checkpoint_dir: str | None = None,
                   driver_memory: str | None = None) -> SparkSession:
     """A session configured the way the jobs expect.
 
     Adaptive execution re-plans joins and coalesces partitions at run time,
     skew-join splitting handles hot keys, timestamps are UTC, and the web UI
-    stays off.
+    stays off.  The number of shuffle partitions is left to the cluster's
+    settings unless the caller gives one.
     """
     builder = (
         SparkSession.builder.master(master).appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -39,6 +39,8 @@ def build_session(master: str = "local[*]", app: str = "tagweave",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()

@@ -141,7 +141,7 @@ def _extractor_udf(extractors: dict[str, Callable[[bytes], str]]):
             try:
                 rows.append((None, "ok", fn(bytes(data)), None))
             except Exception as e:  # a corrupt file is a status, not a failure of the job
-                rows.append((None, "error", "", f"{type(e).__name__}: {e}"[:500]))
+                rows.append((None, "error", "", f"{type(e).__name__}: {e}"))
         return pd.DataFrame(rows, columns=["encoding", "status", "text", "error"])
     return extract
 

@@ -47,13 +47,18 @@ def stream_ingest(spark: SparkSession, files: DataFrame, out_path: str, checkpoi
 
 
 def stop_after_batches(query: StreamingQuery, batches: int, timeout_s: float = 300.0) -> int:
-    """Stop ``query`` once at least ``batches`` batches with input have committed; returns that count."""
+    """Stop ``query`` once at least ``batches`` batches with input have committed; returns that count.
+
+    Raises TimeoutError, with the query stopped, if that takes longer than ``timeout_s``.
+    """
     deadline = time.time() + timeout_s
-    done = 0
-    while time.time() < deadline:
+    while True:
         done = sum(1 for p in query.recentProgress if p.get("numInputRows", 0) > 0)
         if done >= batches or not query.isActive:
             break
+        if time.time() > deadline:
+            query.stop()
+            raise TimeoutError(f"{done} of {batches} batches committed within {timeout_s:g} s")
         time.sleep(0.2)
     query.stop()
     return done

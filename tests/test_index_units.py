@@ -34,3 +34,13 @@ def test_bulk_lines(spark):
     assert json.loads(row.action) == {"index": {"_index": "docs", "_type": "tag", "_id": "/d/1"}}
     assert json.loads(row.source) == {"document": "/d/1", "title": None, "keywords": "税务,发票", "topic": "3",
                                       "rate": "0.5", "content": "正文 \"q\""}
+
+
+def test_two_records_of_a_run_are_merged_the_same_way_in_any_order(spark):
+    from tagweave.operators.index import INDEX_FIELDS, upsert_index_records
+    schema = ", ".join(f"{c} string" for c in INDEX_FIELDS)
+    record = lambda title: tuple("d" if c == "document" else title for c in INDEX_FIELDS)
+    old = spark.createDataFrame([record("z")], schema)
+    results = [[tuple(r) for r in upsert_index_records(old, spark.createDataFrame(new, schema).coalesce(1)).collect()]
+               for new in ([record("a"), record("b")], [record("b"), record("a")])]
+    assert results[0] == results[1] and "b" in results[0][0]

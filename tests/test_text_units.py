@@ -205,3 +205,12 @@ def test_approximate_counts_are_within_bounds(spark):
             assert term not in freq
     assert all(abs(freq[t] - exact[t]) <= 0.0002 * total for t in freq)
     assert math.isfinite(total)
+
+
+def test_long_blank_runs_are_cleaned_in_linear_time(spark):
+    import time
+    from tagweave.functions.text import normalize_whitespace
+    df = spark.createDataFrame([("a" + " " * 80_000 + "b \n\n c",)], "t string")
+    start = time.time()
+    assert df.select(normalize_whitespace(df.t)).first()[0] == "a" + " " * 80_000 + "b\n c"
+    assert time.time() - start < 20
