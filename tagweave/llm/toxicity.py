@@ -35,8 +35,9 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 def word_rows(word: str) -> tuple[int, list[int]]:
     """Rows of a word and of its character n-grams in the embedding tables."""
     marked = f"<{word}>".encode()
-    grams = {marked[i:i + n] for n in (3, 4, 5) for i in range(len(marked) - n + 1)} or {marked}
-    return zlib.crc32(marked) % WORD_ROWS, [zlib.crc32(g, 1) % GRAM_ROWS for g in sorted(grams)]
+    crc = zlib.crc32
+    grams = [crc(marked[i:i + n], 1) % GRAM_ROWS for n in (3, 5) for i in range(len(marked) - n + 1)]
+    return crc(marked) % WORD_ROWS, grams
 
 
 def windows(n: int) -> list[int]:
