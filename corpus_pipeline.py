@@ -7,10 +7,9 @@ of the documents table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tagweave.llm.decontaminate import contaminated
-from tagweave.llm.mixing import mixed
+from tagweave.llm.mixing import mixed_documents
 from tagweave.llm.quality import good_documents
 from tagweave.llm.queries import LANGUAGE_WEIGHTS, language_labels
 from tagweave.llm.sharding import sharded
@@ -29,7 +28,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     groups = near_duplicates(docs, shingle=4, max_bits=4)
     gone = written(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-duplicates")
     twice = written(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
-    kept = docs.join(hinted(gone), "doc_id", "left_anti").select(docs.columns)
+    # Copies grow with the documents: their ids are hashed, and no text is sorted.
+    kept = docs.join(gone.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
     if twice.isEmpty():
         return kept
     repeated = kept.join(hinted(twice), "doc_id", "left_semi").dropDuplicates(["doc_id"])
@@ -44,11 +44,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def mix_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents are repeated as often as the languages' target shares ask for; none is lost."""
-    mix = mixed(docs, language_labels(docs, read_table(spark, base_dir, "labels")), LANGUAGE_WEIGHTS, least=1.0, growth=1.25)
-    # Most documents are used once, so only the others need to be looked up.
-    other = written(mix.where("copies <> 1").groupBy("doc_id").agg(F.max("copies").alias("copies")), "copies")
-    times = F.explode(F.array_repeat(F.lit(0), F.coalesce("m.copies", F.lit(1))))
-    return docs.alias("d").join(hinted(other).alias("m"), "doc_id", "left").select("d.*", times.alias("_")).drop("_")
+    labelled = language_labels(docs, read_table(spark, base_dir, "labels"))
+    return mixed_documents(docs, labelled, LANGUAGE_WEIGHTS, least=1.0, growth=1.25)
 
 
 def deal_out(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

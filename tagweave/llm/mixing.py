@@ -41,9 +41,9 @@ def domain_classifier(docs: DataFrame, labelled: DataFrame, domains: list[str],
 
 
 def memberships(docs: DataFrame, model: PipelineModel) -> DataFrame:
-    """``doc_id``, ``tokens`` (words) and ``shares`` (the domains' probabilities) of every document."""
-    rows = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    return model.transform(rows).select("doc_id", F.size("words").cast("long").alias("tokens"), vector_to_array("probability").alias("shares"))
+    """``doc_id``, ``tokens`` (words), ``shares`` (the domains' probabilities) and ``row`` (its columns) of every document."""
+    rows = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"), F.struct("*").alias("row"))
+    return model.transform(rows).select("doc_id", F.size("words").cast("long").alias("tokens"), vector_to_array("probability").alias("shares"), "row")
 
 
 def fit_rates(members: DataFrame, weights: list[float], least: float = 0.0, growth: float = 1.0,
@@ -74,21 +74,51 @@ def fit_rates(members: DataFrame, weights: list[float], least: float = 0.0, grow
     return rate
 
 
+def copies(rate: Column) -> Column:
+    """A rate rounded up or down by a hash of ``doc_id``, so that copies add up to the rates."""
+    chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 20)) / F.lit(float(1 << 20))
+    return F.floor(rate + chance).cast("int")
+
+
+def labelled_domains(labelled: DataFrame, targets: Mapping[str, float]) -> list[str]:
+    """The domains with a target that ``labelled`` has rows of."""
+    return [r["domain"] for r in labelled.where(F.col("domain").isin(list(targets))).select("domain").distinct().orderBy("domain").collect()]
+
+
+def fitted(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], domains: list[str],
+           least: float, growth: float) -> tuple[PipelineModel, DataFrame, Column]:
+    """The classifier, the written memberships of all documents, and the column of their rates."""
+    model = domain_classifier(docs, labelled, domains)
+    members = written(memberships(docs, model).drop("row"), "memberships")
+    total = sum(targets[d] for d in domains)
+    return model, members, fit_rates(members, [targets[d] / total for d in domains], least, growth)
+
+
 def mixed(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], least: float = 0.0, growth: float = 1.0) -> DataFrame:
     """``doc_id``, ``tokens``, ``shares`` (a map by domain), ``rate`` and ``copies`` of every document.
 
-    ``copies`` rounds the rate up or down by a hash of the id, so that copies add up to the rates.
     Null and empty texts have no tokens.  Rows that share an id get the same copies if their
     texts are equal.  ``labelled`` has ``doc_id`` and ``domain``.  With no labelled row, or of one domain only, every rate is 1.
     """
-    domains = [r["domain"] for r in labelled.where(F.col("domain").isin(list(targets))).select("domain").distinct().orderBy("domain").collect()]
+    domains = labelled_domains(labelled, targets)
     if len(domains) < 2:
         return docs.select("doc_id", F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[^\p{L}\p{M}]+"), "")).cast("long").alias("tokens"),
                            F.create_map().cast("map<string,double>").alias("shares"), F.lit(1.0).alias("rate"), F.lit(1).alias("copies"))
-    members = written(memberships(docs, domain_classifier(docs, labelled, domains)), "memberships")
-    total = sum(targets[d] for d in domains)
-    rate = fit_rates(members, [targets[d] / total for d in domains], least, growth)
-    chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 20)) / F.lit(float(1 << 20))
+    _, members, rate = fitted(docs, labelled, targets, domains, least, growth)
     return (members.withColumn("rate", rate).select(
         "doc_id", "tokens", F.map_from_arrays(F.array(*map(F.lit, domains)), "shares").alias("shares"), "rate",
-        F.floor(F.col("rate") + chance).cast("int").alias("copies")))
+        copies(F.col("rate")).alias("copies")))
+
+
+def mixed_documents(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], least: float = 0.0, growth: float = 1.0) -> DataFrame:
+    """The rows of ``docs``, each as often as ``mixed`` gives it copies.
+
+    A rate follows from a document's own memberships, so these are worked out again beside
+    the text, and no text is shuffled to meet its rate.
+    """
+    domains = labelled_domains(labelled, targets)
+    if len(domains) < 2:
+        return docs
+    model, _, rate = fitted(docs, labelled, targets, domains, least, growth)
+    return (memberships(docs, model).select("row", F.explode(F.array_repeat(F.lit(0), copies(rate))))
+            .select("row.*"))
