@@ -1,4 +1,4 @@
-"""Word segmentation and term filtering, as joins against dictionary tables.
+"""Word segmentation and term filtering against dictionary tables.
 
 Content is cut into runs: a maximal run of ASCII letters and digits is one
 token (lower-cased); a maximal run of Han characters is cut by forward maximum
@@ -6,22 +6,23 @@ matching against the segmentation dictionary (at each position the longest
 dictionary word starting there, else the single character).  Every other
 character separates tokens.
 
-The dictionary work is relational: each *distinct* Han run is segmented once.
-Its candidate substrings (position, length up to the longest dictionary word)
-are exploded and matched by a broadcast hash join with the dictionary; the
-matches of a run are gathered in the run's own row and walked left to right
-with a higher-order ``aggregate``.  The segmented runs are then joined back to
-the documents that contain them.
+Each document is cut in one pass over Arrow batches, with the dictionary in every
+task; no text is shuffled.  A dictionary too large for that is joined instead: the
+candidate substrings of each distinct Han run are matched by a join and walked left to
+right, and the cut runs are joined back to their documents.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagweave.operators.util import broadcast_if_small, data_bytes
+from tagweave.operators.util import BROADCAST_MAX_BYTES, broadcast_if_small, data_bytes
 from tagweave.sources.lexicon import load_pos_lexicon, load_word_lists
 
 # A token run: ASCII letters and digits, or Han characters.
@@ -51,7 +52,10 @@ class Dictionaries:
     sizes: dict
 
     @classmethod
-    def from_lines(cls, pos_lines: DataFrame, word_lines: DataFrame) -> "Dictionaries":
+    def from_lines(cls, pos_lines: DataFrame | None, word_lines: DataFrame) -> "Dictionaries":
+        """From raw lines; without a lexicon (None), words have no tag and only the lists cut the text."""
+        if pos_lines is None:
+            pos_lines = word_lines.sparkSession.createDataFrame([], "line_no long, line string")
         lexicon = load_pos_lexicon(pos_lines).cache()
         words = load_word_lists(word_lines).cache()
         seg = (lexicon.select("term").unionByName(words.select("term"))
@@ -109,8 +113,69 @@ def segment_runs(han_runs: DataFrame, dictionary: Dictionaries) -> DataFrame:
     return spans.select("run", tokens.alias("tokens"))
 
 
+def run_cutter(words: list[str]) -> Callable[[str], Iterator[str]]:
+    """A function that cuts a Han run by forward maximum matching with ``words``.
+
+    The words are indexed by their first two characters, so a position looks up only
+    lengths that some word with that beginning has.
+    """
+    known = {w for w in words if len(w) > 1}
+    found = defaultdict(set)
+    for w in known:
+        found[w[:2]].add(len(w))
+    lengths = {start: sorted(ls, reverse=True) for start, ls in found.items()}
+
+    def cut(run: str) -> Iterator[str]:
+        i = 0
+        while i < len(run):
+            # A slice past the run's end is shorter than the word, so it cannot be mistaken for it.
+            n = next((n for n in lengths.get(run[i:i + 2], ()) if len(run) - i >= n and run[i:i + n] in known), 1)
+            yield run[i:i + n]
+            i += n
+    return cut
+
+
+def segmented_documents(docs: DataFrame, dictionary: Dictionaries, keep: DataFrame | None = None,
+                        drop: DataFrame | None = None, min_len: int = 1) -> DataFrame:
+    """``doc_id, tokens``: each document's tokens in order, in one pass without a shuffle.
+
+    Only tokens of ``min_len`` characters or more stay, that are in ``keep`` (if given) and not in
+    ``drop`` once lower-cased.  Both have one column of words and, like the dictionary, are held
+    by every task, so the caller checks their size.
+    """
+    listed = lambda df: [r[0] for r in df.collect()]
+    words = listed(dictionary.segmentation.select("term"))
+    kept = None if keep is None else frozenset(listed(keep))
+    dropped = frozenset() if drop is None else frozenset(listed(drop))
+    runs = docs.select("doc_id", F.regexp_extract_all(F.col("content"), F.lit(RUN_PATTERN), 0).alias("runs"))
+
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cut = run_cutter(words)
+
+        def of(row: list[str]) -> list[str]:
+            found = (t for run in row for t in ((run.lower(),) if run.isascii() else cut(run)))
+            return [t for t in found if len(t) >= min_len and (kept is None or t in kept) and t.lower() not in dropped]
+        for batch in batches:
+            found = [of(row.as_py() or []) for row in batch.column("runs")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(pa.string()))], ["doc_id", "tokens"])
+
+    return runs.mapInArrow(tokens, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, tokens array<string>")
+
+
+def fits_in_tasks(dictionary: Dictionaries) -> bool:
+    """Whether the dictionaries are small enough for every task to hold them."""
+    return sum(dictionary.sizes.values()) <= BROADCAST_MAX_BYTES
+
+
 def segment_text(docs: DataFrame, dictionary: Dictionaries) -> DataFrame:
     """``doc_id, pos, term``: one row per token, ``pos`` its 0-based order in the document."""
+    if fits_in_tasks(dictionary):
+        return segmented_documents(docs, dictionary).select("doc_id", F.posexplode("tokens").alias("pos", "term"))
+    return joined_segments(docs, dictionary)
+
+
+def joined_segments(docs: DataFrame, dictionary: Dictionaries) -> DataFrame:
+    """The rows of ``segment_text`` by joins, for a dictionary of any size."""
     runs = document_runs(docs)
     han = runs.where("is_han")
     latin = (runs.where(~F.col("is_han"))
@@ -146,17 +211,25 @@ def filter_terms(tagged: DataFrame, min_len: int = MIN_TERM_LENGTH,
     return tagged.where(keep).select("doc_id", "pos", "term")
 
 
-def filtered_tokens(docs: DataFrame, dictionary: Dictionaries) -> DataFrame:
+def filtered_tokens(docs: DataFrame, dictionary: Dictionaries, min_len: int = MIN_TERM_LENGTH,
+                    classes: tuple[str, ...] | None = CONTENT_CLASSES) -> DataFrame:
     """Segment, drop stop words, tag and filter: ``doc_id, pos, term``."""
-    return filter_terms(tag_pos(remove_stopwords(segment_text(docs, dictionary), dictionary), dictionary))
+    tagged = tag_pos(remove_stopwords(segment_text(docs, dictionary), dictionary), dictionary)
+    return filter_terms(tagged, min_len, classes)
 
 
-def tokenize_documents(docs: DataFrame, dictionary: Dictionaries) -> DataFrame:
+def tokenize_documents(docs: DataFrame, dictionary: Dictionaries, min_len: int = MIN_TERM_LENGTH,
+                       classes: tuple[str, ...] | None = CONTENT_CLASSES) -> DataFrame:
     """``doc_id, tokens, n_tokens``: every document, its filtered terms in text order.
 
-    Documents whose terms were all filtered out keep a row with an empty array.
+    ``classes`` are the word classes to keep; None keeps all, unknown words too.  Documents
+    whose terms were all filtered out keep a row with an empty array.
     """
-    terms = filtered_tokens(docs, dictionary)
+    if fits_in_tasks(dictionary):
+        keep = None if classes is None else dictionary.lexicon.where(F.substring("tag", 1, 1).isin(*classes)).select("term")
+        found = segmented_documents(docs, dictionary, keep, dictionary.stop, min_len)
+        return found.select("doc_id", "tokens", F.size("tokens").cast("int").alias("n_tokens"))
+    terms = filtered_tokens(docs, dictionary, min_len, classes)
     per_doc = terms.groupBy("doc_id").agg(
         F.array_sort(F.collect_list(F.struct("pos", "term"))).alias("pt"))
     joined = docs.select("doc_id").join(per_doc, "doc_id", "left")

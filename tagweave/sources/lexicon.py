@@ -7,10 +7,11 @@ Line 1 may start with a byte-order mark and lines may end in ``\\r``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagweave.functions.text import clean_line
+from tagweave.operators.util import dense_sequence
 
 FIELD_SEPARATOR = "[ \t]+"
 
@@ -69,3 +70,28 @@ def load_word_lists(lines: DataFrame) -> DataFrame:
     return (lines.select("list_name", term.alias("term"))
             .where(F.length("term") > 0)
             .distinct())
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line_no, line`` of a UTF-8 text file, numbered from 1 by place in the file.
+
+    Lines end at CR LF, LF or CR.  A line's place follows from where its part of the file
+    starts, so the numbers do not depend on how the file is divided for reading.
+    """
+    lines = spark.read.text(path).select(
+        F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("place"))
+    return dense_sequence(lines, ["file", "start", "place"]).select((F.col("seq") + 1).alias("line_no"), "line")
+
+
+def read_word_lists(spark: SparkSession, stop_path: str, user_path: str) -> DataFrame:
+    """``list_name, line_no, line`` of a stop-word file (``stop``) and a user dictionary (``ext``)."""
+    named = lambda name, path: read_lines(spark, path).select(F.lit(name).alias("list_name"), "line_no", "line")
+    return named("stop", stop_path).unionByName(named("ext", user_path))
+
+
+def load_dictionaries(pos_lines: DataFrame, word_lines: DataFrame) -> DataFrame:
+    """``dictionary, term, tag``: the lexicon (``pos``) and both word lists (``stop``, ``ext``) in one table."""
+    pos = load_pos_lexicon(pos_lines).select(F.lit("pos").alias("dictionary"), "term", "tag")
+    words = load_word_lists(word_lines).select(F.col("list_name").alias("dictionary"), "term", F.lit(None).cast("string").alias("tag"))
+    return pos.unionByName(words)
