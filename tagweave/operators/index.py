@@ -27,6 +27,11 @@ def current_index_state(log: DataFrame) -> DataFrame:
                     F.col("w.indexed_at").alias("indexed_at")))
 
 
+def one_per_document(records: DataFrame) -> DataFrame:
+    """A run's records, of several for one document the greatest by its fields."""
+    return current_index_state(records.withColumn("indexed_at", F.lit(0))).drop("indexed_at")
+
+
 def upsert_index_records(old: DataFrame, new: DataFrame) -> DataFrame:
     """Merge a run's records into the index by document: new records replace stored ones.
 
@@ -42,6 +47,56 @@ def upsert_index_records(old: DataFrame, new: DataFrame) -> DataFrame:
             .select("document", *[F.col(f"w.{c}").alias(c) for c in STORED_FIELDS], "w.from_run"))
 
 
+def index_diff(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """``document, change, changed_fields``: what writing a run's records would do to the index.
+
+    ``add`` if only the run has the document, ``change`` if a field differs, else ``keep``.
+    Fields compare as exact text, but two rates that are numbers compare as numbers.
+    """
+    new = one_per_document(new)
+    both = (stored.select(*INDEX_FIELDS, F.lit(True).alias("there")).alias("o")
+            .join(new.withColumn("there", F.lit(True)).alias("n"), "document", "full"))
+
+    def same(field: str):
+        equal = F.col(f"o.{field}").eqNullSafe(F.col(f"n.{field}"))
+        if field == "rate":
+            return equal | F.coalesce(F.expr("try_cast(o.rate AS double) = try_cast(n.rate AS double)"), F.lit(False))
+        return equal
+    differ = F.filter(F.array(*(F.when(~same(c), F.lit(c)) for c in STORED_FIELDS)), lambda c: c.isNotNull())
+    in_both = F.col("o.there").isNotNull() & F.col("n.there").isNotNull()
+    changed = F.when(in_both, differ).otherwise(F.array().cast("array<string>"))
+    return both.select("document", F.when(F.col("o.there").isNull(), "add").when(F.size(changed) > 0, "change").otherwise("keep").alias("change"),
+                       changed.alias("changed_fields"))
+
+
+def outdated(stored: DataFrame, corpus: DataFrame) -> DataFrame:
+    """``document`` of the corpus that the index lacks or holds in an older version.
+
+    ``stored`` has ``document, indexed_at``; ``corpus`` has ``document, updated_at``, once each.
+    """
+    fresh = stored.select("document", "indexed_at").join(corpus, "document").where("indexed_at >= updated_at")
+    return corpus.join(fresh, "document", "left_anti").select("document")
+
+
+def sync_actions(stored: DataFrame, corpus: DataFrame, new: DataFrame) -> DataFrame:
+    """One row per document stored or tagged anew: its ``action``, its fields afterwards and ``indexed_at``.
+
+    ``keep``: stored and not updated since.  ``retag``: updated since, with a new record.  ``add``:
+    not stored.  ``remove``: gone from the corpus, or updated since and without a record.
+    ``indexed_at`` is null for new records.
+    """
+    new = one_per_document(new)
+    rows = (stored.alias("o").join(corpus.alias("c"), "document", "left")
+            .select("document", F.struct("o.*").alias("o"), "updated_at")
+            .join(new.select("document", F.struct("*").alias("n")), "document", "full"))
+    action = (F.when(F.col("o").isNull(), "add").when(F.col("o.indexed_at") >= F.col("updated_at"), "keep")
+              .when(F.col("updated_at").isNotNull() & F.col("n").isNotNull(), "retag").otherwise("remove"))
+    after = lambda c: F.when(F.col("action") == "keep", F.col(f"o.{c}")).when(F.col("action") != "remove", F.col(f"n.{c}"))
+    return rows.withColumn("action", action).select(
+        "document", "action", *[after(c).alias(c) for c in STORED_FIELDS],
+        F.when(F.col("action") == "keep", F.col("o.indexed_at")).alias("indexed_at"))
+
+
 def bulk_index_lines(records: DataFrame, index: str = "docs/tag") -> DataFrame:
     """``document, action, source``: the bulk-load action line and JSON source of each record.
 

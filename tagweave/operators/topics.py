@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagweave.operators.counts import count_vectors, doc_term_matrix
+from tagweave.operators.counts import count_vectors
 from tagweave.operators.topics_common import TOPIC_TERMS, dominant_topic
 from tagweave.operators.util import broadcast_if_small
 
@@ -42,9 +42,8 @@ class TopicSettings:
 
 def lda_features(tokens: DataFrame, vocab: DataFrame, model=None) -> DataFrame:
     """``doc_id, features`` for documents with at least one vocabulary term."""
-    with_terms = doc_term_matrix(tokens, vocab).select("doc_id").distinct()
     vectors = count_vectors(tokens, vocab, model=model)
-    return vectors.join(with_terms, "doc_id", "left_semi")
+    return vectors.where(F.size(F.unwrap_udt("features")["indices"]) > 0)
 
 
 def online_batch_fraction(n_docs: int) -> float:
@@ -93,6 +92,45 @@ def log_likelihood(model: LDAModel, features: DataFrame) -> float:
     return float(model.logLikelihood(features))
 
 
+def held_out_fit(model: LDAModel, features: DataFrame) -> tuple[int, int, float | None]:
+    """Documents, tokens and log-perplexity of documents that the model was not trained on.
+
+    Log-perplexity is minus the variational bound of their log-likelihood per token; lower
+    is better, and it is None without tokens.
+    """
+    tokens = F.aggregate(F.unwrap_udt("features")["values"], F.lit(0.0), lambda a, x: a + x)
+    n_docs, n_tokens = features.agg(F.count(F.lit(1)), F.coalesce(F.sum(tokens), F.lit(0.0)).cast("long")).first()
+    local = model.toLocal() if isinstance(model, DistributedLDAModel) else model
+    return n_docs, n_tokens, -float(local.logLikelihood(features)) / n_tokens if n_tokens else None
+
+
+def topic_coherence(topics: DataFrame, tokens: DataFrame) -> DataFrame:
+    """``topic, terms, coherence``: how often the heaviest terms of a topic share documents.
+
+    ``topics`` is ``topic, rank, term``.  The coherence is the sum, over pairs of its terms, of
+    ln((documents with both + 1) / documents with the heavier one); higher is better.  A
+    document counts once per term.  Documents are first counted by the set of a topic's terms
+    that they hold, so pairs are made from those sets only.
+    """
+    top = topics.select("topic", "rank", "term")
+    seen = (tokens.select("doc_id", F.explode(F.array_distinct("tokens")).alias("term"))
+            .join(broadcast_if_small(top), "term")
+            .groupBy("doc_id", "topic").agg(F.sort_array(F.collect_set("rank")).alias("ranks"))
+            .groupBy("topic", "ranks").agg(F.count(F.lit(1)).alias("n")))
+    both = (seen.select("topic", "ranks", "n", F.explode("ranks").alias("a"))
+            .select("topic", "a", "n", F.explode("ranks").alias("b")).where("a <= b")
+            .groupBy("topic", "a", "b").agg(F.sum("n").alias("n")))
+    counts = both.groupBy("topic").agg(F.map_from_entries(F.collect_list(F.struct(F.struct("a", "b"), "n"))).alias("n"))
+    listed = top.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("rank", "term"))).alias("t"))
+    count = lambda a, b: F.coalesce(F.element_at("n", F.struct(a.alias("a"), b.alias("b"))), F.lit(0))
+    coherence = F.aggregate(
+        "t", F.lit(0.0), lambda total, x: total + F.aggregate(
+            F.filter("t", lambda y: y["rank"] > x["rank"]), F.lit(0.0),
+            lambda part, y: part + F.log((count(x["rank"], y["rank"]) + 1) / count(x["rank"], x["rank"]))))
+    return listed.join(counts, "topic", "left").select(
+        "topic", F.transform("t", lambda x: x["term"]).alias("terms"), coherence.alias("coherence"))
+
+
 def infer_dominant_topics(model: LDAModel, features: DataFrame) -> DataFrame:
     """``doc_id, topic, rate`` for documents the model may not have seen."""
     return dominant_topic(topic_distributions(model, features))

@@ -30,14 +30,19 @@ class CorpusRun:
     """Shared tables of one run over the tables in ``base_dir``."""
 
     def __init__(self, spark: SparkSession, base_dir: str, vocab_size: int = cnt.VOCAB_SIZE,
-                 work_dir: str | None = None, documents: DataFrame | None = None):
+                 work_dir: str | None = None, documents: DataFrame | None = None,
+                 dictionaries: seg.Dictionaries | None = None,
+                 word_classes: tuple[str, ...] | None = seg.CONTENT_CLASSES):
         self.spark = spark
         self.base_dir = base_dir
         self.vocab_size = vocab_size
+        self.word_classes = word_classes
         self.work_dir = work_dir or workspace(spark, "corpus")
         if documents is not None:
             # Documents built elsewhere (for example from a folder of files).
             self.__dict__["documents"] = documents
+        if dictionaries is not None:
+            self.__dict__["dictionaries"] = dictionaries
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
@@ -62,7 +67,7 @@ class CorpusRun:
 
     @cached_property
     def tokens(self) -> DataFrame:
-        return self.save(seg.tokenize_documents(self.documents, self.dictionaries), "tokens")
+        return self.save(seg.tokenize_documents(self.documents, self.dictionaries, classes=self.word_classes), "tokens")
 
     @cached_property
     def term_counts(self) -> DataFrame:
@@ -205,6 +210,16 @@ def tokenize_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return CorpusRun(spark, base_dir).tokens
 
 
+def tokenize_word_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The token table under looser filters: more word classes, any class, and no lexicon at all."""
+    run = CorpusRun(spark, base_dir)
+    no_lexicon = seg.Dictionaries.from_lines(None, run.table("word_lists"))
+    settings = [("wider", run.dictionaries, ("n", "a", "g", "i")), ("any_class", run.dictionaries, None), ("no_lexicon", no_lexicon, None)]
+    tables = [seg.tokenize_documents(run.documents, d, classes=classes).select(F.lit(name).alias("setting"), "doc_id", "tokens")
+              for name, d, classes in settings]
+    return tables[0].unionByName(tables[1]).unionByName(tables[2])
+
+
 # Counts and vocabulary ------------------------------------------------------
 
 def term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -354,3 +369,22 @@ def export_search_index(spark: SparkSession, base_dir: str) -> DataFrame:
     saved = run.save(bulk, "bulk_records")
     index_ops.write_bulk_lines(saved, f"{run.work_dir}/bulk")
     return saved
+
+
+def sync_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bring the index in line with the corpus: tag new and changed documents, delete vanished ones.
+
+    Only documents that need it get a record.  The index afterwards is written as table ``index``
+    of the run; a second run on the same corpus keeps every record.
+    """
+    run = CorpusRun(spark, base_dir)
+    path = F.regexp_replace("path", "^file:", "")
+    corpus = run.save(run.latest.groupBy(path.alias("document")).agg(F.max("updated_at").alias("updated_at")), "versions")
+    stored = run.save(run.index_state, "stored")
+    to_tag = index_ops.outdated(stored, corpus).withColumnRenamed("document", "path")
+    records = rec.format_records(rec.tag_records(run.standin_with_terms.join(to_tag, "path", "left_semi")))
+    actions = run.save(index_ops.sync_actions(stored, corpus, records), "actions")
+    # A new record is as recent as the version it was made from.
+    after = actions.where("action <> 'remove'").join(corpus, "document", "left")
+    run.save(after.select(*index_ops.INDEX_FIELDS, F.coalesce("indexed_at", "updated_at").alias("indexed_at")), "index")
+    return actions.drop("indexed_at")

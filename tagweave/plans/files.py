@@ -14,11 +14,13 @@ from tagweave.functions.text import first_line, flatten_content, normalize_white
 from tagweave.operators.util import dense_sequence
 from tagweave.session import workspace
 from tagweave.sources import files as fs
-from tagweave.sources.extractors import single_stream_pdf_text
+from tagweave.sources.extractors import single_piece_doc_text, single_stream_pdf_text, text_cells_xls_text
 from tagweave.sources.tables import read_table
 
 # The PDF reader used for these folders: one Flate stream of UTF-8 text.
 PDF_EXTRACTORS = {"pdf": single_stream_pdf_text}
+# Readers of the binary Office files in these folders.
+LEGACY_EXTRACTORS = {"doc": single_piece_doc_text, "xls": text_cells_xls_text}
 
 
 def _files(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -39,13 +41,13 @@ def documents_from_outcomes(outcomes: DataFrame) -> DataFrame:
                            flatten_content(F.col("text")).alias("content"))
 
 
-def ingest(spark: SparkSession, files: DataFrame, work_dir: str) -> DataFrame:
+def ingest(spark: SparkSession, files: DataFrame, work_dir: str, office_extra: dict | None = None) -> DataFrame:
     """Extract every file, write the extracted table, the quarantine and the documents table.
 
     Returns the documents table read back.  The extracted table is written
     once and the later steps read it, so no file is extracted twice.
     """
-    outcomes = fs.extraction_outcomes(files, pdf_extractors=PDF_EXTRACTORS)
+    outcomes = fs.extraction_outcomes(files, pdf_extractors=PDF_EXTRACTORS, office_extra=office_extra)
     outcomes.write.parquet(f"{work_dir}/extracted")
     extracted = spark.read.parquet(f"{work_dir}/extracted")
     fs.quarantine(extracted).write.parquet(f"{work_dir}/quarantine")
@@ -78,6 +80,12 @@ def extract_custom_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return fs.extract_custom(_files(spark, base_dir), PDF_EXTRACTORS).select("path", "status", "text")
 
 
+def extract_legacy_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text of binary Word and Excel files; damaged and other files as status rows."""
+    files = read_table(spark, base_dir, "legacy_files")
+    return fs.extract_files(files, "office", LEGACY_EXTRACTORS).select("path", "status", "text")
+
+
 def extraction_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every file once with its suffix, format, size, status, text and error message."""
     return fs.extraction_outcomes(_files(spark, base_dir), pdf_extractors=PDF_EXTRACTORS)

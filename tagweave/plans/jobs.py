@@ -15,9 +15,12 @@ from tagweave.operators import index as index_ops
 from tagweave.operators import records as rec
 from tagweave.operators import topics as tp
 from tagweave.operators import topics_common as tc
-from tagweave.plans.files import ingest
+from tagweave.operators.segment import CONTENT_CLASSES, Dictionaries
+from tagweave.plans.files import LEGACY_EXTRACTORS, ingest
 from tagweave.plans.topics import TopicRun
 from tagweave.session import workspace
+from tagweave.sources import files as fs
+from tagweave.sources.lexicon import read_lines, read_word_lists
 from tagweave.sources.tables import read_table
 
 
@@ -47,6 +50,22 @@ def tag_documents_from_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return tag_documents(TopicRun(spark, base_dir, work_dir=work, documents=docs))
 
 
+def tag_folder(spark: SparkSession, root: str, stop_path: str, user_path: str, pos_path: str | None = None,
+               settings: tp.TopicSettings | None = None) -> DataFrame:
+    """The whole job from a real folder and dictionary text files: one tagged record per readable document.
+
+    ``root`` is read recursively; files that cannot be read are put aside and the job goes on.
+    Without a part-of-speech file words have no class, so terms of every class count.
+    """
+    work = workspace(spark, "folder-job")
+    files = fs.read_folder(spark, root).withColumn("path", fs.relative_path(spark, root))
+    docs = ingest(spark, files, f"{work}/ingest", LEGACY_EXTRACTORS)
+    dictionaries = Dictionaries.from_lines(read_lines(spark, pos_path) if pos_path else None, read_word_lists(spark, stop_path, user_path))
+    run = TopicRun(spark, root, settings, work_dir=work, documents=docs, dictionaries=dictionaries,
+                   word_classes=CONTENT_CLASSES if pos_path else None)
+    return tag_documents(run).drop("first_line")
+
+
 def tag_and_index_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tag the feed, merge the records into the existing index by document, export bulk lines.
 

@@ -89,6 +89,36 @@ def infer_topics_new_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return tp.infer_dominant_topics(model, apply_to)
 
 
+def topic_coherence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The coherence of every topic of the EM and of the online fit."""
+    run = TopicRun(spark, base_dir)
+    found = None
+    for algorithm in tp.ALGORITHMS:
+        model = tp.fit_lda(run.features, tp.TopicSettings(algorithm=algorithm), run.features.count())
+        topics = run.save(tp.describe_topics(model, run.vocabulary), f"topics_{algorithm}")
+        rows = tp.topic_coherence(topics, run.tokens).select(F.lit(algorithm).alias("algorithm"), "*")
+        found = rows if found is None else found.unionByName(rows)
+    return found
+
+
+def choose_topic_count(spark: SparkSession, base_dir: str, counts: tuple[int, ...] = (25, 50, 100)) -> DataFrame:
+    """Fits with several numbers of topics, compared by how well they predict held-out documents.
+
+    Documents whose id is divisible by 10 are held out; neither vocabulary nor model sees them.
+    """
+    run = CorpusRun(spark, base_dir)
+    held_out = F.col("doc_id") % 10 == 0
+    vocab = run.save(build_vocabulary(term_counts(run.tokens.where(~held_out))), "training_vocabulary")
+    features = run.save(tp.lda_features(run.tokens, vocab), "features")
+    train, test = features.where(~held_out), features.where(held_out)
+    n_train, rows = train.count(), []
+    for k in counts:
+        rows.append((k, n_train, *tp.held_out_fit(tp.fit_lda(train, tp.TopicSettings(k=k)), test)))
+    best = min((r for r in rows if r[4] is not None), key=lambda r: (r[4], r[0]), default=(None,))[0]
+    return spark.createDataFrame([(*r, r[0] == best) for r in rows],
+                                 "k int, n_train long, n_held_out long, n_tokens long, log_perplexity double, best boolean")
+
+
 def resume_topic_fit_after_stop(spark: SparkSession, base_dir: str) -> DataFrame:
     """An EM fit stopped after 8 of 20 iterations, restarted from its written state and finished.
 

@@ -66,15 +66,20 @@ def scan_corpus(spark: SparkSession, root: str, glob: str | None = None) -> Data
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     listing = reader.load(root).select("path", "length", "modificationTime")
-    root_uri = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root).toUri().getPath().rstrip("/")
-    rel = F.replace(F.regexp_replace("path", r"^[a-z]+:(//[^/]*)?" + _regex_quote(root_uri), ""),
-                    F.lit(" "), F.lit("%20"))
+    rel = relative_path(spark, root)
     name = file_name(F.col("path"))
     return (listing.where((F.col("length") > 0) & ~name.startswith("_") & ~name.startswith("."))
             .select(rel.alias("path"), F.col("length").cast("long"),
                     F.date_trunc("second", "modificationTime").alias("modification_time")))
 
 
+def relative_path(spark: SparkSession, root: str) -> Column:
+    """A listing's ``path`` below ``root``, with each space written as ``%20``."""
+    root_uri = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root).toUri().getPath().rstrip("/")
+    return F.replace(F.regexp_replace("path", r"^[a-z]+:(//[^/]*)?" + _regex_quote(root_uri), ""),
+                     F.lit(" "), F.lit("%20"))
+
+
 def read_folder(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
     """The file table of a folder: ``path, modification_time, length, content``, read recursively."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
