@@ -7,8 +7,11 @@ carry no information for the fit and get no mixture, so they are left out.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import LDA, DistributedLDAModel, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -41,9 +44,12 @@ class TopicSettings:
 
 
 def lda_features(tokens: DataFrame, vocab: DataFrame, model=None) -> DataFrame:
-    """``doc_id, features`` for documents with at least one vocabulary term."""
+    """``doc_id, features`` for documents with at least one vocabulary term.
+
+    Rows are dealt and ordered by ``doc_id``, so a fit does not depend on how the input lay.
+    """
     vectors = count_vectors(tokens, vocab, model=model)
-    return vectors.where(F.size(F.unwrap_udt("features")["indices"]) > 0)
+    return vectors.where(F.size(F.unwrap_udt("features")["indices"]) > 0).repartition("doc_id").sortWithinPartitions("doc_id")
 
 
 def online_batch_fraction(n_docs: int) -> float:
@@ -95,13 +101,24 @@ def log_likelihood(model: LDAModel, features: DataFrame) -> float:
 def held_out_fit(model: LDAModel, features: DataFrame) -> tuple[int, int, float | None]:
     """Documents, tokens and log-perplexity of documents that the model was not trained on.
 
-    Log-perplexity is minus the variational bound of their log-likelihood per token; lower
-    is better, and it is None without tokens.
+    Log-perplexity is minus the log-likelihood per token, under each document's mixture as
+    the model infers it; lower is better, and it is None without tokens.
     """
-    tokens = F.aggregate(F.unwrap_udt("features")["values"], F.lit(0.0), lambda a, x: a + x)
-    n_docs, n_tokens = features.agg(F.count(F.lit(1)), F.coalesce(F.sum(tokens), F.lit(0.0)).cast("long")).first()
-    local = model.toLocal() if isinstance(model, DistributedLDAModel) else model
-    return n_docs, n_tokens, -float(local.logLikelihood(features)) / n_tokens if n_tokens else None
+    # A weight per vocabulary term and topic: bounded by the vocabulary's size.
+    weights = model.topicsMatrix().toArray()
+    weights = weights / weights.sum(0)
+    vector = F.unwrap_udt("features")
+    rows = model.transform(features).select(vector["indices"].alias("terms"), vector["values"].alias("counts"),
+                                            vector_to_array("topicDistribution").alias("mixture"))
+
+    def likelihoods(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            logs = [float(c @ np.log(weights[t] @ m)) for t, c, m in zip(rows["terms"], rows["counts"], rows["mixture"])]
+            yield pd.DataFrame({"tokens": [int(c.sum()) for c in rows["counts"]], "log_likelihood": logs})
+
+    n_docs, n_tokens, total = rows.mapInPandas(likelihoods, "tokens long, log_likelihood double").agg(
+        F.count(F.lit(1)), F.coalesce(F.sum("tokens"), F.lit(0)), F.sum("log_likelihood")).first()
+    return n_docs, n_tokens, -total / n_tokens if n_tokens else None
 
 
 def topic_coherence(topics: DataFrame, tokens: DataFrame) -> DataFrame:

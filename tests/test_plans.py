@@ -13,12 +13,21 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_text_pipeline_stays_in_the_jvm(spark):
+def test_documents_are_tokenized_in_one_pass_without_a_shuffle(spark):
+    base = data_dir("sf0.001")
+    d = seg.Dictionaries.from_lines(read_table(spark, base, "pos_lexicon"), read_table(spark, base, "word_lists"))
+    docs = prepare_documents(read_table(spark, base, "doc_texts"))
+    plan = seg.tokenize_documents(docs, d)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and plan.count("FileScan") == 1
+    assert "Exchange" not in plan and "EvalPython" not in plan and "Join" not in plan
+
+
+def test_joined_segmentation_stays_in_the_jvm(spark):
     base = data_dir("sf0.001")
     docs = prepare_documents(latest_document_versions(read_table(spark, base, "doc_texts")))
     d = seg.Dictionaries.from_lines(read_table(spark, base, "pos_lexicon"), read_table(spark, base, "word_lists"))
-    plan = plan_text(seg.tokenize_documents(docs, d))
-    assert "EvalPython" not in plan and "PythonUDF" not in plan
+    plan = plan_text(seg.tag_pos(seg.remove_stopwords(seg.joined_segments(docs, d), d), d))
+    assert "EvalPython" not in plan and "PythonUDF" not in plan and "InArrow" not in plan
     # The dictionaries are small by nature and are broadcast.
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 

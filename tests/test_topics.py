@@ -82,3 +82,16 @@ def test_em_fit_resumes_to_the_same_result(spark, tmp_path):
         top = max(range(3), key=lambda t: r.distribution[t])
         groups.setdefault(r.doc_id % 3, set()).add(top)
     assert all(len(v) == 1 for v in groups.values()) and len(set().union(*groups.values())) == 3
+
+
+@pytest.mark.parametrize("algorithm", ["em", "online"])
+def test_held_out_documents_are_predicted_better_than_by_guessing(spark, algorithm):
+    corpus = planted(spark).select("doc_id", "tokens")
+    vocab = cnt.build_vocabulary(cnt.term_counts(corpus), size=-1)
+    features = tp.lda_features(corpus, vocab).cache()
+    train, test = features.where("doc_id % 10 <> 0"), features.where("doc_id % 10 = 0")
+    model = tp.fit_lda(train, tp.TopicSettings(k=3, max_iter=15, algorithm=algorithm, seed=1))
+    n_docs, n_tokens, log_perplexity = tp.held_out_fit(model, test)
+    assert (n_docs, n_tokens) == (9, 720)
+    assert 0 < log_perplexity < math.log(vocab.count())
+    assert tp.held_out_fit(model, test.limit(0)) == (0, 0, None)
