@@ -14,16 +14,16 @@ KEYWORDS_MAX = 8
 #   3 the text up to the last document-type word:  .*(通知|请示|意见|函|号|纪要|安排表|处理表|编发)
 #   4 the first bracketed name:           《.*?》
 #   5 the text up to and including the first space: .*?<space>
-# Rules 3 and 5 are anchored at a line start: the leftmost match of a pattern
-# beginning with ``.*`` can only start there, and the anchor keeps the regex
-# engine from retrying every position of a long line (quadratic time).
-# Rules 1, 2 and 4 are tried only when the text holds their fixed parts.
+# Every pattern below is anchored at a line start, and its first group is the match.
+# A rule that matches from some opening mark of a line also matches from the line's
+# first one, so only that one is tried; an unanchored pattern would retry every
+# position of a long line (quadratic time).
 TITLE_RULES = (
-    ("《.*?[^》]通知》", ("《", "通知》")),
-    ("关于.*?(通知|请示|意见|函)", ("关于",)),
-    ("(?m)^.*(通知|请示|意见|函|号|纪要|安排表|处理表|编发)", ()),
-    ("《.*?》", ("《", "》")),
-    ("(?m)^.*? ", (" ",)),
+    "(?m)^(?>.*?(?=《))(《.*?[^》]通知》)",
+    "(?m)^(?>.*?(?=关于))(关于.*?(?:通知|请示|意见|函))",
+    "(?m)^(.*(?:通知|请示|意见|函|号|纪要|安排表|处理表|编发))",
+    "(?m)^(?>.*?(?=《))(《.*?》)",
+    "(?m)^(.*? )",
 )
 
 # Heading markers deleted from a title, one after another in this order:
@@ -48,16 +48,7 @@ def merge_keywords(doc_terms: Column, topic_terms: Column, n: int = KEYWORDS_MAX
 
 def extract_title(content: Column) -> Column:
     """The first matching title rule's leftmost whole match, else ''."""
-    picks = []
-    for pattern, needles in TITLE_RULES:
-        found = F.regexp_substr(content, F.lit(pattern))
-        if needles:
-            guard = None
-            for needle in needles:
-                g = F.contains(content, F.lit(needle))
-                guard = g if guard is None else guard & g
-            found = F.when(guard, found)
-        picks.append(found)
+    picks = [F.nullif(F.regexp_extract(content, pattern, 1), F.lit("")) for pattern in TITLE_RULES]
     return F.coalesce(*picks, F.lit(""))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import time
 
 import pytest
@@ -214,3 +215,21 @@ def test_long_blank_runs_are_cleaned_in_linear_time(spark):
     start = time.time()
     assert df.select(normalize_whitespace(df.t)).first()[0] == "a" + " " * 80_000 + "b\n c"
     assert time.time() - start < 20
+
+
+def test_titles_equal_the_unanchored_rules(spark):
+    """Made-up strings of the rules' own parts, line ends included."""
+    plain = ["《.*?[^》]通知》", "关于.*?(通知|请示|意见|函)", "(?m)^.*(通知|请示|意见|函|号|纪要|安排表|处理表|编发)", "《.*?》", "(?m)^.*? "]
+    draw = random.Random(4)
+    parts = ["《", "》", "通知", "关于", "函", "号", " ", "\n", "\r\n", " ", "a", "文"]
+    rows = [("".join(draw.choices(parts, k=draw.randint(0, 9))),) for _ in range(20_000)]
+    df = spark.createDataFrame([*rows, (None,)], "t string")
+    expected = F.coalesce(*(F.regexp_substr("t", F.lit(p)) for p in plain), F.lit(""))
+    assert df.where(~extract_title(F.col("t")).eqNullSafe(expected)).limit(5).collect() == []
+
+
+def test_title_of_many_opening_marks_takes_linear_time(spark):
+    text = "《名》关于" * 40_000
+    began = time.monotonic()
+    assert spark.createDataFrame([(text,)], "t string").select(extract_title(F.col("t"))).first()[0] == "《名》"
+    assert time.monotonic() - began < 20
