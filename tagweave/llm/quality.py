@@ -36,11 +36,11 @@ STRICT = Limits(0.05, 0.1, 2.5, 12.0)
 MAX_HOST_RATE = 0.5  # hosts with a larger (shrunk) share of failing documents are bad
 
 
-def measured(docs: DataFrame, text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """The columns ``row`` (the document as a struct), ``host`` and the measures of its text."""
+def measured(docs: DataFrame, text_col: str = "text", host_col: str = "source", keep: str = "*") -> DataFrame:
+    """The columns ``row`` (the document's column ``keep``, or all, as a struct), ``host`` and the measures of its text."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(
-        F.struct("*").alias("row"), F.col(host_col).alias("host"), F.array_remove(F.split(text, SPACES), "").alias("words"),
+        F.struct(keep).alias("row"), F.col(host_col).alias("host"), F.array_remove(F.split(text, SPACES), "").alias("words"),
         F.length(F.regexp_replace(text, NOT_SYMBOLS, "")).cast("long").alias("n_symbols"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"))
     # One hash for each window of words; where all differ, nothing repeats.
@@ -92,13 +92,14 @@ def host_verdicts(hosts: DataFrame, max_rate: float = MAX_HOST_RATE) -> DataFram
     return hosts.crossJoin(F.broadcast(prior)).select("host", rate.alias("rate"), (rate > max_rate).alias("bad"))
 
 
-def judged(docs: DataFrame, text_col: str = "text", host_col: str = "source") -> DataFrame:
+def judged(docs: DataFrame, text_col: str = "text", host_col: str = "source", keep: str = "*") -> DataFrame:
     """The measures of every document with ``base_failed``, ``host_rate`` and ``kept``.
 
-    ``row`` holds the document's own columns, so their names cannot clash.  Null texts count as
+    Texts are measured once: the hosts' record and the verdicts both read the written measures.
+    ``row`` holds the document's own columns (or only ``keep``), so their names cannot clash.  Null texts count as
     empty and fail; documents without a host share one.  Equal rows get equal verdicts.
     """
-    rows = measured(docs, text_col, host_col)
+    rows = written(measured(docs, text_col, host_col, keep), "measures")
     hosts = rows.groupBy("host").agg(F.count("*").alias("n"), F.sum((base_failed() | fails(USUAL)).cast("long")).alias("failed"))
     verdicts = hinted(written(host_verdicts(written(hosts, "hosts")), "host-verdicts"))
     joined = rows.alias("d").join(verdicts.alias("h"), F.col("d.host").eqNullSafe(F.col("h.host")), "left")
@@ -108,7 +109,7 @@ def judged(docs: DataFrame, text_col: str = "text", host_col: str = "source") ->
 
 def quality_report(docs: DataFrame) -> DataFrame:
     """Measures and verdict of every document."""
-    return judged(docs).select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "host_rate")
+    return judged(docs, keep="doc_id").select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "host_rate")
 
 
 def good_documents(docs: DataFrame) -> DataFrame:
