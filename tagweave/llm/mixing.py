@@ -85,13 +85,10 @@ def labelled_domains(labelled: DataFrame, targets: Mapping[str, float]) -> list[
     return [r["domain"] for r in labelled.where(F.col("domain").isin(list(targets))).select("domain").distinct().orderBy("domain").collect()]
 
 
-def fitted(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], domains: list[str],
-           least: float, growth: float) -> tuple[PipelineModel, DataFrame, Column]:
-    """The classifier, the written memberships of all documents, and the column of their rates."""
-    model = domain_classifier(docs, labelled, domains)
-    members = written(memberships(docs, model).drop("row"), "memberships")
+def rated(members: DataFrame, targets: Mapping[str, float], domains: list[str], least: float, growth: float) -> Column:
+    """The column of the documents' rates, for ``members`` without their rows."""
     total = sum(targets[d] for d in domains)
-    return model, members, fit_rates(members, [targets[d] / total for d in domains], least, growth)
+    return fit_rates(members, [targets[d] / total for d in domains], least, growth)
 
 
 def mixed(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], least: float = 0.0, growth: float = 1.0) -> DataFrame:
@@ -104,8 +101,8 @@ def mixed(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], le
     if len(domains) < 2:
         return docs.select("doc_id", F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[^\p{L}\p{M}]+"), "")).cast("long").alias("tokens"),
                            F.create_map().cast("map<string,double>").alias("shares"), F.lit(1.0).alias("rate"), F.lit(1).alias("copies"))
-    _, members, rate = fitted(docs, labelled, targets, domains, least, growth)
-    return (members.withColumn("rate", rate).select(
+    members = written(memberships(docs, domain_classifier(docs, labelled, domains)).drop("row"), "memberships")
+    return (members.withColumn("rate", rated(members, targets, domains, least, growth)).select(
         "doc_id", "tokens", F.map_from_arrays(F.array(*map(F.lit, domains)), "shares").alias("shares"), "rate",
         copies(F.col("rate")).alias("copies")))
 
@@ -113,12 +110,12 @@ def mixed(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], le
 def mixed_documents(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], least: float = 0.0, growth: float = 1.0) -> DataFrame:
     """The rows of ``docs``, each as often as ``mixed`` gives it copies.
 
-    A rate follows from a document's own memberships, so these are worked out again beside
-    the text, and no text is shuffled to meet its rate.
+    Each text is classified once and written beside its memberships, so that no text is shuffled to
+    meet its rate.  The steps of the fit read a narrow copy of the memberships.
     """
     domains = labelled_domains(labelled, targets)
     if len(domains) < 2:
         return docs
-    model, _, rate = fitted(docs, labelled, targets, domains, least, growth)
-    return (memberships(docs, model).select("row", F.explode(F.array_repeat(F.lit(0), copies(rate))))
-            .select("row.*"))
+    members = written(memberships(docs, domain_classifier(docs, labelled, domains)), "classified-rows")
+    rate = rated(written(members.drop("row"), "memberships"), targets, domains, least, growth)
+    return members.select("row", F.explode(F.array_repeat(F.lit(0), copies(rate)))).select("row.*")
