@@ -8,6 +8,10 @@ go into a run-length index: the runs of the Burrows-Wheeler transform, with the
 positions at both ends of each run.  Matches are compared at run ends only;
 streaming over the text carries them on, one byte shorter at each step, and gives the
 longest match of every position with any other.
+
+A notice that stands in very many different surroundings leaves as many different pieces
+under one key.  Such a key gets no index: the hashes of its windows are counted instead,
+which any number of tasks can share.
 """
 
 from __future__ import annotations
@@ -25,6 +29,7 @@ from .store import written
 
 GRAM = 32  # bytes of the substrings whose hashes choose a window's key
 INDEX_BYTES = 1 << 20  # pieces of several keys share an index up to about this size
+KEY_BYTES = 1 << 20  # a key with more bytes of different pieces gets no index
 PACK = 7  # characters (9 bits each) compared at once
 
 
@@ -156,15 +161,34 @@ def longest_matches(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.maximum.accumulate(reach) - np.arange(n), starts
 
 
-def covered_runs(long: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of the maximal runs that windows starting where ``long`` is true cover."""
-    at = np.flatnonzero(long)
+def covered_runs(at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the maximal runs that windows starting at the sorted places ``at`` cover."""
     if not len(at):
         return at, at
     gap = np.diff(at) > length
     return at[np.append(True, gap)], at[np.append(gap, True)] + length
 
 
+def counted_windows(texts: DataFrame, length: int) -> DataFrame:
+    """``key``, ``content``, ``a``, ``b``: the runs of each piece's windows that occur more than once in ``texts``."""
+    windows = (texts.select("key", "content", "text", F.explode(F.sequence(F.lit(0), F.length("text") - length)).alias("at"))
+               .select("key", "content", "at", F.xxhash64(F.expr(f"substring(text, at + 1, {length})")).alias("window")))
+    # Written, so that the join's two sides are plain shuffles and a very common window can be split over tasks.
+    repeated = written(windows.groupBy("key", "window").count().where("count > 1").select("key", "window"), "repeated-windows")
+    found = windows.join(repeated, ["key", "window"]).groupBy("key", "content").agg(F.sort_array(F.collect_list("at")).alias("at"))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs = [covered_runs(at.values.to_numpy(), length) for at in batch.column("at")]
+            if runs:
+                owner = pa.array(np.repeat(np.arange(len(runs)), [len(a) for a, _ in runs]))
+                a, b = (np.concatenate(side).astype(np.int64) for side in zip(*runs))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("key").take(owner), batch.column("content").take(owner), pa.array(a), pa.array(b)], ["key", "content", "a", "b"])
+
+    return found.mapInArrow(merge, "key long, content long, a long, b long")
+
+
 def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     """``id``, ``text_hash``, ``start``, ``stop``: bytes of repeated strings of ``length`` bytes.
 
@@ -186,24 +210,28 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     kinds = written(pieces.groupBy("key", "content").agg(
         F.count("*").alias("places"), F.min(F.struct("id", "text_hash", "start", "size")).alias("one"), F.max("again").alias("again")), "piece-kinds")
     # A key with a single kind of piece needs no search, unless the piece may repeat within itself.
-    searched = kinds.groupBy("key").agg(F.count("*").alias("kinds"), F.max("again").alias("again")).where("kinds > 1 OR again").select("key")
-    wanted = (kinds.join(searched, "key").select("one.*", "key", "content")
-              .groupBy("id", "text_hash").agg(F.collect_list(F.struct("key", "content", "start", "size")).alias("pieces")))
-    texts = (docs.join(wanted, ["id", "text_hash"]).select("text", F.explode("pieces").alias("p"))
-             .select("p.key", "p.content", F.expr("substring(text, cast(p.start + 1 AS int), p.size)").alias("text")))
+    searched = written(kinds.groupBy("key").agg(F.count("*").alias("kinds"), F.max("again").alias("again"), F.sum("one.size").alias("bytes"))
+                       .where("kinds > 1 OR again").select("key", (F.col("bytes") > KEY_BYTES).alias("large")), "searched-keys")
+    wanted = (kinds.join(searched, "key").select("one.*", "key", "content", "large")
+              .groupBy("id", "text_hash").agg(F.collect_list(F.struct("key", "content", "large", "start", "size")).alias("pieces")))
+    texts = written(docs.join(wanted, ["id", "text_hash"]).select("text", F.explode("pieces").alias("p"))
+                    .select("p.key", "p.content", "p.large", F.expr("substring(text, cast(p.start + 1 AS int), p.size)").alias("text")), "piece-texts")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, contents, group in whole_keys(batches):
             match, starts = longest_matches(group)
-            a, b = covered_runs(match >= length, length)
+            a, b = covered_runs(np.flatnonzero(match >= length), length)
             which = np.searchsorted(starts, a, "right") - 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys[which]), pa.array(contents[which]), pa.array(a - starts[which]), pa.array(b - starts[which])],
                 ["key", "content", "a", "b"])
 
-    found = texts.repartition("key").sortWithinPartitions("key").mapInArrow(search, "key long, content long, a long, b long")
+    found = texts.where("NOT large").select("key", "content", "text").repartition("key").sortWithinPartitions("key").mapInArrow(search, "key long, content long, a long, b long")
     copied = kinds.where("places > 1").select("key", "content", F.lit(0).cast("long").alias("a"), F.col("one.size").cast("long").alias("b"))
-    marks = written(found.unionByName(copied), "marks")
+    marks = found.unionByName(copied)
+    if not searched.where("large").isEmpty():
+        marks = marks.unionByName(counted_windows(texts.where("large"), length))
+    marks = written(marks, "marks")
     return pieces.join(marks, ["key", "content"]).select(
         "id", "text_hash", (F.col("start") + F.col("a")).alias("start"), (F.col("start") + F.col("b")).alias("stop"))
 

@@ -6,6 +6,7 @@ import collections
 import random
 
 import numpy as np
+import pytest
 
 from tagweave.llm import components, mixing, repeats, secrets, sharding, simhash, toxicity
 
@@ -34,7 +35,9 @@ def test_copies_share_a_component(spark):
     assert got == {5: {3}, 3: {3}, 9: {8}, 8: {8}, 1: {1}}
 
 
-def test_repeated_passages_equal_brute_force(spark):
+@pytest.mark.parametrize("key_bytes", [repeats.KEY_BYTES, 0])
+def test_repeated_passages_equal_brute_force(spark, monkeypatch, key_bytes):
+    monkeypatch.setattr(repeats, "KEY_BYTES", key_bytes)
     rng, length = random.Random(3), 70
     draw = lambda n: "".join(rng.choices("abcdefg ", k=n))
     shared = [draw(n) for n in (69, 70, 71, 300)]
@@ -49,6 +52,24 @@ def test_repeated_passages_equal_brute_force(spark):
         assert r.n_spans == sum(i - 1 not in gone for i in gone)
 
 
+def test_a_common_notice_does_not_fill_one_index(spark, monkeypatch):
+    build, limit = repeats.longest_matches, 2 * repeats.INDEX_BYTES
+
+    def bounded(pieces):
+        assert sum(map(len, pieces)) <= limit
+        return build(pieces)
+
+    monkeypatch.setattr(repeats, "longest_matches", bounded)
+    rng = random.Random(5)
+    draw = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    notice = draw(450).upper()
+    rows = [(i, draw(400), draw(400)) for i in range(6000)]
+    frame = spark.createDataFrame([(i, a + notice + b) for i, a, b in rows], "doc_id long, text string")
+    kept = {r.doc_id: r.kept.decode() for r in repeats.remove_repeats(frame).collect()}
+    # Next to the notice, two texts may agree in a few more letters by chance.
+    assert len(kept) == 6000 and all(kept[i][:385] == a[:385] and kept[i][-385:] == b[-385:] and len(kept[i]) <= 800 for i, a, b in rows)
+
+
 def test_shards_are_even_and_slots_gapless(spark):
     rows = [(i, None if i % 7 else "é") for i in range(1003)] + [(5, "x")] * 40
     slots = collections.defaultdict(list)
