@@ -263,7 +263,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     stay whole.  Repeated rows are copies of each other, so they lose all their bytes if long enough.
     """
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
-    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    # Inside a struct, a missing id is a value like any other, so its row is not lost in joins.
+    rows = docs.select(F.struct(F.col(id_col).alias("value")).alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
     spans = (repeated_spans(rows, length).groupBy("id", "text_hash")
              .agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
     kind = rows.schema["id"].dataType.simpleString()
@@ -288,4 +289,4 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
 
     return (rows.join(spans, ["id", "text_hash"], "left")
             .mapInArrow(cut_out, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
-            .withColumnRenamed("id", id_col))
+            .select(F.col("id.value").alias(id_col), "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"))

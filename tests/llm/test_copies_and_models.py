@@ -52,6 +52,15 @@ def test_repeated_passages_equal_brute_force(spark, monkeypatch, key_bytes):
         assert r.n_spans == sum(i - 1 not in gone for i in gone)
 
 
+def test_passages_of_rows_without_an_id_are_removed(spark):
+    rng = random.Random(6)
+    draw = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=90))
+    passage = draw().upper()
+    rows = [(None, "1" + passage + "2"), (7, "3" + passage + "4"), (None, "5" + passage + "6"), (None, draw())]
+    got = [(r.doc_id, r.kept.decode()) for r in repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 80).collect()]
+    assert sorted(got, key=str) == sorted([(None, "12"), (7, "34"), (None, "56"), rows[3]], key=str)
+
+
 def test_a_common_notice_does_not_fill_one_index(spark, monkeypatch):
     build, limit = repeats.longest_matches, 2 * repeats.INDEX_BYTES
 
