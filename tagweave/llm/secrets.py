@@ -1,6 +1,7 @@
 """Finding credentials in texts without drowning in false alarms.
 
-Long strings with digits are candidates.  A random forest, trained on labelled findings,
+Long strings are candidates, and so is whatever follows the name of a credential.  Words such
+as ``token=abc`` or a line of JSON are judged whole and in their parts.  A random forest, trained on labelled findings,
 judges each by its length, how its characters alternate, how much of it is dictionary
 words, and the path and words around it.
 """
@@ -16,7 +17,9 @@ from pyspark.sql import functions as F
 
 from .store import written
 
-SHORTEST = 16  # characters of a candidate
+SHORTEST = 16  # characters of a candidate that follows no credential's name
+NAMES = "token|secret|passw|api.?key|auth|credential|private"
+MARKS = "\"'`=:,;(){}<>\\[\\]"  # inside a word, these stand between names and values
 LABELLED_FINDINGS = 5000  # the forest learns from at most so many
 # Words that show a name, an address or a stand-in rather than a key.
 DICTIONARY = ("example", "sample", "test", "dummy", "your", "insert", "here", "change", "placeholder", "user", "name", "mail", "http", "www",
@@ -25,15 +28,33 @@ FEATURES = ("length", "switches", "digits", "capitals", "distinct", "vowels", "d
 
 
 def candidates(docs: DataFrame, text_col: str = "text", path_col: str = "source") -> DataFrame:
-    """``doc_id``, ``word`` (its number, from 0), ``value``, ``before``, ``after`` and ``path`` of every candidate."""
+    """``doc_id``, ``word`` (its number, from 0), ``value``, ``before``, ``after`` and ``path`` of every candidate.
+
+    Candidates of the same word share its number.
+    """
     words = docs.select("doc_id", F.coalesce(F.col(path_col), F.lit("")).alias("path"),
                         F.split(F.coalesce(F.col(text_col), F.lit("")), r"\s+").alias("words"))
-    wanted = lambda w: (F.length(w) >= SHORTEST) & w.rlike("[0-9]")
-    near = lambda i: F.coalesce(F.get("words", i), F.lit(""))
-    found = F.filter(F.transform("words", lambda w, i: F.when(wanted(w), F.struct(
-        i.alias("word"), w.alias("value"), F.concat_ws(" ", F.when(i > 1, near(i - 2)), F.when(i > 0, near(i - 1))).alias("before"),
-        near(i + 1).alias("after")))), lambda x: x.isNotNull())
-    return words.select("doc_id", "path", F.explode(found).alias("f")).select("doc_id", "path", "f.*")
+    named = lambda c: F.coalesce(c.rlike(f"(?i){NAMES}"), F.lit(False))
+    near = lambda i: F.get("words", i)
+    # A mark with a letter or digit after it: the word may have several parts.
+    wanted = lambda w, i: (F.length(w) >= SHORTEST) | w.rlike(rf"[{MARKS}][^{MARKS}]*[\p{{L}}\p{{N}}]") | named(near(i - 1)) | named(near(i - 2))
+    found = F.filter(F.transform("words", lambda w, i: F.when(wanted(w, i), F.struct(
+        i.alias("word"), w.alias("value"), F.concat_ws(" ", near(i - 2), near(i - 1)).alias("before"),
+        F.coalesce(near(i + 1), F.lit("")).alias("after")))), lambda x: x.isNotNull())
+    found = words.select("doc_id", "path", F.explode(found).alias("f")).select("doc_id", "path", "f.*")
+
+    # Marks and what stands between them take turns; a part keeps the quotation mark before it.
+    found = found.withColumn("parts", F.split(F.regexp_replace("value", f"[{MARKS}]+", " $0 "), " "))
+    part = lambda j: F.get("parts", j)
+    whole = F.struct("value", "before", "after")
+    inner = F.transform("parts", lambda p, j: F.struct(
+        F.concat(F.coalesce(F.regexp_extract(part(j - 1), "[\"'`]$", 0), F.lit("")), p).alias("value"),
+        F.concat_ws(" ", F.when(j < 3, F.col("before")), part(j - 3), part(j - 2), part(j - 1)).alias("before"),
+        F.concat_ws(" ", part(j + 1), part(j + 2), F.when(j > F.size("parts") - 3, F.col("after"))).alias("after")))
+    spelled = lambda x: x["value"].rlike(r"[\p{L}\p{N}]")
+    several = F.size(F.filter("parts", lambda p: p.rlike(r"[\p{L}\p{N}]"))) > 1
+    found = found.select("doc_id", "path", "word", F.explode(F.when(several, F.concat(F.array(whole), inner)).otherwise(F.array(whole))).alias("f"))
+    return found.where(spelled(F.col("f")) & ((F.length("f.value") >= SHORTEST) | named(F.col("f.before")))).select("doc_id", "path", "word", "f.*")
 
 
 def with_features(found: DataFrame) -> DataFrame:
@@ -49,8 +70,8 @@ def with_features(found: DataFrame) -> DataFrame:
         "digits": count("[0-9]"), "capitals": count("[A-Z]"), "vowels": count("[aeiouAEIOU]"),
         "distinct": F.size(F.array_distinct(F.split("core", ""))) / size,
         "dictionary": 1 - F.length(F.regexp_replace(F.lower("core"), known, "")) / size,
-        "named": flag(F.col("before"), "token|secret|passw|api.?key|auth|credential|private"),
-        "assigned": flag(F.col("before"), "[=:]$"), "quoted": flag(F.col("value"), "^[\"'`]"),
+        "named": flag(F.col("before"), NAMES),
+        "assigned": flag(F.col("before"), "[=:][\"'`\\s]*$"), "quoted": flag(F.col("value"), "^[\"'`]"),
         "test_path": flag(F.col("path"), "test|example|sample|doc"),
         "hash_near": flag(F.concat_ws(" ", "before", "after"), "commit|sha|md5|checksum|digest|revision"),
     }

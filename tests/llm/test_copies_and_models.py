@@ -116,6 +116,18 @@ def test_forest_tells_keys_from_numbers(spark):
     assert got == {1: True, 2: False}
 
 
+def test_values_inside_words_and_short_ones_are_candidates(spark):
+    # Made-up values; none is a real credential.
+    key = "9f3a" * 10
+    texts = [f"token={key}", f'{{"id":1,"api_key":"{key}","n":[2]}}', "password = hunter2", 'password:"swordfish"', f'token = "{key}"', "plain words, only these", None]
+    want = [key, key, "hunter2", "swordfish", key]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "'s' AS source")
+    got = collections.defaultdict(list)
+    for r in secrets.with_features(secrets.candidates(docs)).collect():
+        got[r.doc_id].append((r.core, r.named, r.assigned))
+    assert all(got[i].count((value, 1.0, 1.0)) == 1 for i, value in enumerate(want)) and not got[5] and not got[6]
+
+
 def test_network_learns_marked_words(spark):
     # Made-up words; "zorg" stands for an insult.
     rng = random.Random(4)
