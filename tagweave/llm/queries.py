@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tagweave.sources.tables import read_table
 
-from . import decontaminate, license_scan, mixing, quality, repeats, sharding, simhash, token_counts, toxicity
+from . import (decontaminate, exact_dedup, license_scan, merkle, mixing, quality, ranked_search, repeats, sharding, simhash,
+               token_counts, toxicity)
 
 # A document of more tokens does not fit the model's context.
 CONTEXT_TOKENS = 1024
@@ -68,3 +69,31 @@ def language_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 def language_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The reviewed documents with their language as the domain."""
     return docs.select("doc_id", "lang").join(labels.select("doc_id"), "doc_id", "left_semi").select("doc_id", F.col("lang").alias("domain"))
+
+
+def exact_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The document that stays for every document with the same text."""
+    return exact_dedup.exact_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def document_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's place in the dataset's Merkle trees, with its proof checked on a changed copy.
+
+    In the copy, about a seventh of the documents have another length on record; their proofs must fail.
+    """
+    docs = read_table(spark, base_dir, "documents")
+    digest = lambda n_chars: merkle.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    changed = (F.crc32(F.col("doc_id").cast("string")) % 7 == 0) & F.col("n_chars").isNotNull()
+    rows = docs.select("doc_id", "lang", digest(F.col("n_chars")).alias("leaf"), F.when(changed, digest(F.col("n_chars") + 1)).alias("copy"))
+    found = merkle.manifest(rows, "lang", "doc_id")
+    siblings = F.filter(F.concat("siblings", "part_siblings"), lambda s: s.isNotNull())
+    subroot = merkle.folded(F.coalesce("copy", "leaf"), F.col("index"), F.col("siblings"))
+    return found.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(F.transform(siblings, merkle.hex_text), ""), 256).alias("proof_sha256"),
+        merkle.folded(subroot, F.col("part_index"), F.col("part_siblings")).alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return ranked_search.search(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
