@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tagweave.operators import counts as cnt
 from tagweave.operators import documents as docs_ops
 from tagweave.operators import index as index_ops
+from tagweave.operators import phrases
 from tagweave.operators import records as rec
 from tagweave.operators import segment as seg
 from tagweave.operators import topics_common as tc
@@ -32,11 +33,12 @@ class CorpusRun:
     def __init__(self, spark: SparkSession, base_dir: str, vocab_size: int = cnt.VOCAB_SIZE,
                  work_dir: str | None = None, documents: DataFrame | None = None,
                  dictionaries: seg.Dictionaries | None = None,
-                 word_classes: tuple[str, ...] | None = seg.CONTENT_CLASSES):
+                 word_classes: tuple[str, ...] | None = seg.CONTENT_CLASSES, smart: bool = False):
         self.spark = spark
         self.base_dir = base_dir
         self.vocab_size = vocab_size
         self.word_classes = word_classes
+        self.smart = smart  # resolve overlapping words over the whole run when cutting text
         self.work_dir = work_dir or workspace(spark, "corpus")
         if documents is not None:
             # Documents built elsewhere (for example from a folder of files).
@@ -67,7 +69,7 @@ class CorpusRun:
 
     @cached_property
     def tokens(self) -> DataFrame:
-        return self.save(seg.tokenize_documents(self.documents, self.dictionaries, classes=self.word_classes), "tokens")
+        return self.save(seg.tokenize_documents(self.documents, self.dictionaries, classes=self.word_classes, smart=self.smart), "tokens")
 
     @cached_property
     def term_counts(self) -> DataFrame:
@@ -185,6 +187,12 @@ def segment_text(spark: SparkSession, base_dir: str) -> DataFrame:
     return seg.segment_text(run.documents, run.dictionaries)
 
 
+def segment_text_smart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every token of every document, with overlapping dictionary words resolved over the whole run."""
+    run = CorpusRun(spark, base_dir)
+    return seg.segment_text(run.documents, run.dictionaries, smart=True)
+
+
 def remove_stopwords(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tokens that are not stop words, positions kept."""
     run = CorpusRun(spark, base_dir)
@@ -220,6 +228,33 @@ def tokenize_word_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables[0].unionByName(tables[1]).unionByName(tables[2])
 
 
+def key_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Neighbouring words that occur together more often than chance."""
+    run = CorpusRun(spark, base_dir)
+    return phrases.key_phrases(run.save(phrases.touching_terms(run.documents, run.dictionaries), "touching_terms"))
+
+
+def graph_rank_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The four terms of each document that its other terms lead to most."""
+    return phrases.graph_rank(CorpusRun(spark, base_dir).tokens)
+
+
+def extend_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words that the dictionaries lack, and how often segmentation uses them once they are added.
+
+    The extended user dictionary is written to the run's folder ``user_dictionary``, one word per line.
+    """
+    run = CorpusRun(spark, base_dir)
+    found = run.save(phrases.new_words(run.documents, run.dictionaries), "new_words")
+    words = run.dictionaries.words.where("list_name = 'ext'").select("term").unionByName(found.select("term")).distinct()
+    words.write.text(f"{run.work_dir}/user_dictionary")
+    added = lex.read_lines(spark, f"{run.work_dir}/user_dictionary").select(F.lit("ext").alias("list_name"), "line_no", "line")
+    lines = run.table("word_lists").where("list_name <> 'ext'").unionByName(added)
+    extended = seg.Dictionaries.from_lines(run.table("pos_lexicon"), lines)
+    used = seg.segment_text(run.documents, extended).groupBy("term").agg(F.count("*").alias("n_tokens"))
+    return found.join(used, "term", "left").withColumn("n_tokens", F.coalesce("n_tokens", F.lit(0).cast("long")))
+
+
 # Counts and vocabulary ------------------------------------------------------
 
 def term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
