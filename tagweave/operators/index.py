@@ -7,9 +7,11 @@ repeats included, in no time order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagweave.sources.published import publish_set, published_sets
+
 INDEX_FIELDS = ["document", "title", "keywords", "topic", "rate", "content"]
 STORED_FIELDS = INDEX_FIELDS[1:]
 
@@ -112,7 +114,37 @@ def bulk_index_lines(records: DataFrame, index: str = "docs/tag") -> DataFrame:
     return records.select("document", action.alias("action"), source.alias("source"))
 
 
+def bulk_lines(bulk: DataFrame) -> DataFrame:
+    """Each record's action line and source line as one value, so no file boundary comes between them."""
+    return bulk.select(F.concat_ws("\n", "action", "source").alias("value"))
+
+
 def write_bulk_lines(bulk: DataFrame, path: str) -> None:
     """Write each record's action line followed by its source line, as text files."""
-    lines = bulk.select(F.explode(F.array("action", "source")).alias("value"))
-    lines.write.mode("errorifexists").text(path)
+    bulk_lines(bulk).write.mode("errorifexists").text(path)
+
+
+def publish_bulk_lines(bulk: DataFrame, root: str) -> str:
+    """Write bulk lines as the new complete set below ``root``, in place of the one before; returns its folder.
+
+    If the run fails, the set before stays published and no line of the new one is read.
+    """
+    return publish_set(bulk_lines(bulk), root, "text")
+
+
+def read_bulk_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``action``, ``source`` and the source's fields of every record in bulk-load files."""
+    # Line breaks inside values are escaped, so an action line's beginning ends the record before.
+    begin = '{"index":'
+    record = F.split(F.regexp_replace("value", r'^\{"index":', ""), "\n")
+    rows = spark.read.text(path, lineSep="\n" + begin).select(F.concat(F.lit(begin), F.get(record, F.lit(0))).alias("action"), F.get(record, F.lit(1)).alias("source"))
+    fields = F.from_json("source", ", ".join(f"{c} string" for c in INDEX_FIELDS))
+    return rows.withColumn("fields", fields).select("action", "source", "fields.*")
+
+
+def read_published_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The records of the published set of bulk lines below ``root``."""
+    sets = published_sets(spark, root)
+    if not sets:
+        raise FileNotFoundError(f"nothing is published below {root}")
+    return read_bulk_lines(spark, sets[-1][1])

@@ -7,6 +7,8 @@ production the same jobs run on ``spark.read.format('binaryFile')`` output
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,13 +43,14 @@ def documents_from_outcomes(outcomes: DataFrame) -> DataFrame:
                            flatten_content(F.col("text")).alias("content"))
 
 
-def ingest(spark: SparkSession, files: DataFrame, work_dir: str, office_extra: dict | None = None) -> DataFrame:
+def ingest(spark: SparkSession, files: DataFrame, work_dir: str, extractors: dict[str, Callable[[bytes], str]] | None = None) -> DataFrame:
     """Extract every file, write the extracted table, the quarantine and the documents table.
 
+    ``extractors`` are the caller's functions by suffix, used before the built-in ones.
     Returns the documents table read back.  The extracted table is written
     once and the later steps read it, so no file is extracted twice.
     """
-    outcomes = fs.extraction_outcomes(files, pdf_extractors=PDF_EXTRACTORS, office_extra=office_extra)
+    outcomes = fs.extraction_outcomes(files, {**PDF_EXTRACTORS, **(extractors or {})})
     outcomes.write.parquet(f"{work_dir}/extracted")
     extracted = spark.read.parquet(f"{work_dir}/extracted")
     fs.quarantine(extracted).write.parquet(f"{work_dir}/quarantine")
@@ -88,19 +91,19 @@ def extract_legacy_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def extraction_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every file once with its suffix, format, size, status, text and error message."""
-    return fs.extraction_outcomes(_files(spark, base_dir), pdf_extractors=PDF_EXTRACTORS)
+    return fs.extraction_outcomes(_files(spark, base_dir), PDF_EXTRACTORS)
 
 
 def extraction_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Files counted by format and extraction outcome."""
-    outcomes = fs.extraction_outcomes(_files(spark, base_dir), pdf_extractors=PDF_EXTRACTORS)
+    outcomes = fs.extraction_outcomes(_files(spark, base_dir), PDF_EXTRACTORS)
     return fs.extraction_status(outcomes)
 
 
 def quarantine_bad_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Files whose text could not be extracted, written aside with the reason."""
     work = workspace(spark, "quarantine")
-    outcomes = fs.extraction_outcomes(_files(spark, base_dir), pdf_extractors=PDF_EXTRACTORS)
+    outcomes = fs.extraction_outcomes(_files(spark, base_dir), PDF_EXTRACTORS)
     fs.quarantine(outcomes).write.parquet(f"{work}/quarantine")
     return spark.read.parquet(f"{work}/quarantine")
 

@@ -7,6 +7,8 @@ documents -> tokens -> TF-IDF top terms ---------------------------+
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,18 +53,21 @@ def tag_documents_from_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tag_folder(spark: SparkSession, root: str, stop_path: str, user_path: str, pos_path: str | None = None,
-               settings: tp.TopicSettings | None = None) -> DataFrame:
+               settings: tp.TopicSettings | None = None, extractors: dict[str, Callable[[bytes], str]] | None = None,
+               smart: bool = False) -> DataFrame:
     """The whole job from a real folder and dictionary text files: one tagged record per readable document.
 
     ``root`` is read recursively; files that cannot be read are put aside and the job goes on.
     Without a part-of-speech file words have no class, so terms of every class count.
+    ``extractors`` are functions from a file's bytes to its text by suffix, such as a full PDF parser.
+    ``smart`` resolves overlapping dictionary words over the whole run.
     """
     work = workspace(spark, "folder-job")
     files = fs.read_folder(spark, root).withColumn("path", fs.relative_path(spark, root))
-    docs = ingest(spark, files, f"{work}/ingest", LEGACY_EXTRACTORS)
+    docs = ingest(spark, files, f"{work}/ingest", {**LEGACY_EXTRACTORS, **(extractors or {})})
     dictionaries = Dictionaries.from_lines(read_lines(spark, pos_path) if pos_path else None, read_word_lists(spark, stop_path, user_path))
     run = TopicRun(spark, root, settings, work_dir=work, documents=docs, dictionaries=dictionaries,
-                   word_classes=CONTENT_CLASSES if pos_path else None)
+                   word_classes=CONTENT_CLASSES if pos_path else None, smart=smart)
     return tag_documents(run).drop("first_line")
 
 

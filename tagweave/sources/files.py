@@ -173,42 +173,30 @@ def extract_custom(files: DataFrame, extractors: dict[str, Callable[[bytes], str
     return extract_files(files, fmt, extractors or {})
 
 
-def extraction_outcomes(files: DataFrame, pdf_extractors: dict[str, Callable[[bytes], str]] | None = None,
-                        office_extra: dict[str, Callable[[bytes], str]] | None = None,
+def extraction_outcomes(files: DataFrame, extractors: dict[str, Callable[[bytes], str]] | None = None,
                         encodings: tuple[str, ...] = ("utf-8", "gbk")) -> DataFrame:
     """Every file once: ``path, suffix, format, length, status, text, error``.
 
-    One pass over the listing: each extractor sees only its format's bytes
-    (others are passed as null), and unsupported files are never read.
+    ``extractors`` maps suffixes to functions from a file's bytes to its text.  They come before
+    the built-in ones, and may add suffixes that are otherwise unsupported.  Text files without such a
+    function are decoded.  Other bytes are passed to no function.
     """
-    routed = route_by_suffix(files)
-    fmt = F.col("format")
-    content = F.col("content")
-    is_text = fmt == "text"
-    valid = F.is_valid_utf8(content.cast("string"))
-    utf8_first = encodings and encodings[0].lower().replace("_", "-") in ("utf-8", "utf8")
-    if utf8_first:
-        dec = _decoder_udf(tuple(encodings[1:]))(F.when(is_text & ~valid, content))
-    else:
-        dec = _decoder_udf(tuple(encodings))(F.when(is_text, content))
-    office = _extractor_udf({**OFFICE_EXTRACTORS, **(office_extra or {})})(
-        F.col("suffix"), F.when(fmt == "office", content))
-    pdf = _extractor_udf(dict(pdf_extractors or {}))(F.col("suffix"), F.when(fmt == "pdf", content))
-    o = routed.select("path", "suffix", "format", "length", valid.alias("valid"),
-                      content.cast("string").alias("utf8"), dec.alias("d"), office.alias("x"), pdf.alias("p"))
-    text_ok = F.lit(bool(utf8_first)) & F.col("valid")
-
-    def pick(field: str, utf8_value: Column) -> Column:
-        return (F.when(is_text & text_ok, utf8_value)
-                .when(is_text, F.col(f"d.{field}"))
-                .when(fmt == "office", F.col(f"x.{field}"))
-                .when(fmt == "pdf", F.col(f"p.{field}")))
-
+    own = dict(extractors or {})
+    functions = {**OFFICE_EXTRACTORS, **own}
+    content, decoded = F.col("content"), (F.col("format") == "text") & ~F.coalesce(F.col("suffix").isin(*own), F.lit(False))
+    read = F.col("suffix").isin(*functions)
+    utf8_first = bool(encodings) and encodings[0].lower().replace("_", "-") in ("utf-8", "utf8")
+    text = F.when(decoded, content)
+    utf8 = F.when(F.is_valid_utf8(text.cast("string")), text.cast("string")) if utf8_first else F.lit(None).cast("string")
+    rest = _decoder_udf(tuple(encodings[1:] if utf8_first else encodings))(F.when(utf8.isNull(), text))
+    o = route_by_suffix(files).select("path", "suffix", "format", "length", decoded.alias("decoded"), utf8.alias("utf8"), rest.alias("d"),
+                                      _extractor_udf(functions)(F.col("suffix"), F.when(~decoded & read, content)).alias("x"))
+    valid = F.col("utf8").isNotNull()
+    pick = lambda field: F.when(F.col("decoded"), F.col(f"d.{field}")).otherwise(F.col(f"x.{field}"))
     return o.select(
         "path", "suffix", "format", "length",
-        F.coalesce(pick("status", F.lit("ok")), F.lit("unsupported")).alias("status"),
-        F.coalesce(pick("text", F.col("utf8")), F.lit("")).alias("text"),
-        pick("error", F.lit(None).cast("string")).alias("error"))
+        F.when(valid, "ok").otherwise(F.coalesce(pick("status"), F.lit("unsupported"))).alias("status"),
+        F.coalesce("utf8", pick("text"), F.lit("")).alias("text"), F.when(~valid, pick("error")).alias("error"))
 
 
 def extraction_status(outcomes: DataFrame) -> DataFrame:

@@ -20,14 +20,14 @@ EXTRACTED_COLUMNS = ["path", "format", "status", "text"]
 
 
 def start_file_ingest(files: DataFrame, out_path: str, checkpoint: str,
-                      pdf_extractors: dict[str, Callable[[bytes], str]] | None = None,
+                      extractors: dict[str, Callable[[bytes], str]] | None = None,
                       processing_time: str | None = None) -> StreamingQuery:
     """Start extracting a stream of file rows into ``out_path``.
 
     With ``processing_time`` the query keeps running on that trigger;
     otherwise it processes what is available and stops.
     """
-    outcomes = extraction_outcomes(files, pdf_extractors=pdf_extractors).select(*EXTRACTED_COLUMNS)
+    outcomes = extraction_outcomes(files, extractors).select(*EXTRACTED_COLUMNS)
     writer = (outcomes.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", out_path))
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
@@ -40,9 +40,9 @@ def read_extracted(spark: SparkSession, out_path: str) -> DataFrame:
 
 
 def stream_ingest(spark: SparkSession, files: DataFrame, out_path: str, checkpoint: str,
-                  pdf_extractors: dict[str, Callable[[bytes], str]] | None = None) -> DataFrame:
+                  extractors: dict[str, Callable[[bytes], str]] | None = None) -> DataFrame:
     """Drain the available files into the extracted table and return the table."""
-    start_file_ingest(files, out_path, checkpoint, pdf_extractors).awaitTermination()
+    start_file_ingest(files, out_path, checkpoint, extractors).awaitTermination()
     return read_extracted(spark, out_path)
 
 

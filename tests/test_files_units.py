@@ -106,7 +106,7 @@ def test_office_and_pdf(spark):
 
 
 def test_outcomes_status_quarantine_and_documents(spark):
-    outcomes = fs.extraction_outcomes(_files(spark), pdf_extractors={"pdf": single_stream_pdf_text}).cache()
+    outcomes = fs.extraction_outcomes(_files(spark), {"pdf": single_stream_pdf_text}).cache()
     assert outcomes.count() == len(FILES)
     counts = {(r.format, r.status): r.n for r in fs.extraction_status(outcomes).collect()}
     assert sum(counts.values()) == len(FILES)
