@@ -7,6 +7,7 @@ carry no information for the fit and get no mixture, so they are left out.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -98,22 +99,42 @@ def log_likelihood(model: LDAModel, features: DataFrame) -> float:
     return float(model.logLikelihood(features))
 
 
+def digamma(x: np.ndarray) -> np.ndarray:
+    """The derivative of the logarithm of the gamma function, for positive values."""
+    y = x + 6
+    series = np.log(y) - 1 / (2 * y) - 1 / (12 * y**2) + 1 / (120 * y**4) - 1 / (252 * y**6)
+    return series - sum(1 / (x + i) for i in range(6))
+
+
+def likelihood_bound(words: np.ndarray, counts: np.ndarray, mixture: np.ndarray, prior: np.ndarray) -> float:
+    """A lower bound of a document's log-likelihood under a topic model.
+
+    ``words`` has each term's probability in every topic, ``prior`` the model's concentration of topics in
+    documents.  The bound holds for any ``mixture``; the one that the model infers makes it tight.
+    """
+    posterior = mixture * (prior.sum() + counts.sum())
+    expected = digamma(posterior) - digamma(posterior.sum())
+    log_beta = lambda a: sum(map(math.lgamma, a)) - math.lgamma(a.sum())
+    return float(counts @ np.log(words @ np.exp(expected)) + (prior - posterior) @ expected + log_beta(posterior) - log_beta(prior))
+
+
 def held_out_fit(model: LDAModel, features: DataFrame) -> tuple[int, int, float | None]:
     """Documents, tokens and log-perplexity of documents that the model was not trained on.
 
-    Log-perplexity is minus the log-likelihood per token, under each document's mixture as
-    the model infers it; lower is better, and it is None without tokens.
+    Log-perplexity is minus the log-likelihood per token, of which a lower bound is taken (see
+    ``likelihood_bound``), so a fit never looks better than it is.  Lower is better; None without tokens.
     """
     # A weight per vocabulary term and topic: bounded by the vocabulary's size.
     weights = model.topicsMatrix().toArray()
     weights = weights / weights.sum(0)
+    prior = np.array(model.estimatedDocConcentration().toArray())
     vector = F.unwrap_udt("features")
     rows = model.transform(features).select(vector["indices"].alias("terms"), vector["values"].alias("counts"),
                                             vector_to_array("topicDistribution").alias("mixture"))
 
     def likelihoods(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            logs = [float(c @ np.log(weights[t] @ m)) for t, c, m in zip(rows["terms"], rows["counts"], rows["mixture"])]
+            logs = [likelihood_bound(weights[t], c, m, prior) for t, c, m in zip(rows["terms"], rows["counts"], rows["mixture"])]
             yield pd.DataFrame({"tokens": [int(c.sum()) for c in rows["counts"]], "log_likelihood": logs})
 
     n_docs, n_tokens, total = rows.mapInPandas(likelihoods, "tokens long, log_likelihood double").agg(
@@ -148,11 +169,78 @@ def topic_coherence(topics: DataFrame, tokens: DataFrame) -> DataFrame:
         "topic", F.transform("t", lambda x: x["term"]).alias("terms"), coherence.alias("coherence"))
 
 
+def best_assignment(gain: np.ndarray) -> np.ndarray:
+    """For each row of a square table its own column, such that the sum of the chosen gains is the greatest.
+
+    Rows are placed one after another, each along the cheapest chain of moves of those placed before.
+    """
+    cost = gain.max(initial=0) - gain
+    n = len(cost)
+    row_price, column_price, holder = np.zeros(n), np.zeros(n), np.full(n, -1)
+    for new in range(n):
+        length, before, done = np.full(n, np.inf), np.full(n, -1), np.zeros(n, bool)
+        row, column, reached = new, -1, 0.0
+        while True:
+            path = reached + cost[row] - row_price[row] - column_price
+            shorter = ~done & (path < length)
+            length[shorter], before[shorter] = path[shorter], column
+            column = int(np.where(done, np.inf, length).argmin())
+            reached, row = length[column], holder[column]
+            if row < 0:
+                break
+            done[column] = True
+        row_price[new] += reached
+        row_price[holder[done]] += reached - length[done]
+        column_price[done] -= reached - length[done]
+        while column >= 0:
+            holder[column] = holder[before[column]] if before[column] >= 0 else new
+            column = int(before[column])
+    return np.argsort(holder)
+
+
+def kept_topic_ids(old: DataFrame, new: DataFrame, k: int) -> DataFrame:
+    """``fitted, topic, old_terms, new_terms, shared``: each topic of a new fit and the old topic whose id it takes.
+
+    Both fits are given by their heaviest terms (``topic, rank, term``).  Ids are dealt out so that the
+    topics share as many terms as possible in all.  ``k`` topics have a few terms each, so this is small.
+    """
+    def terms(topics: DataFrame) -> list[list[str]]:
+        found = {r.topic: [t.term for t in r.t] for r in topics.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("rank", "term"))).alias("t")).collect()}
+        return [found.get(i, []) for i in range(k)]
+    before, after = terms(old), terms(new)
+    shared = np.array([[len(set(a) & set(b)) for b in before] for a in after])
+    rows = [(i, int(j), before[j], after[i], int(shared[i, j])) for i, j in enumerate(best_assignment(shared))]
+    return new.sparkSession.createDataFrame(rows, "fitted int, topic int, old_terms array<string>, new_terms array<string>, shared int")
+
+
 def infer_dominant_topics(model: LDAModel, features: DataFrame) -> DataFrame:
     """``doc_id, topic, rate`` for documents the model may not have seen."""
     return dominant_topic(topic_distributions(model, features))
 
 
+def topic_trends(dominant: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each topic's monthly share of the documents, per issuing office and overall, and its change.
+
+    ``dominant`` has ``doc_id, topic``; ``versions`` has ``doc_id, source, updated_at``.  Scope ``office``
+    counts an office's documents, scope ``all`` those of all offices.  ``change`` compares with the
+    month before: a topic without documents had share 0 there, and without any document it is null.
+    """
+    scopes = F.explode(F.array(F.struct(F.lit("office").alias("scope"), F.trim(F.coalesce("source", F.lit(""))).alias("office")),
+                               F.struct(F.lit("all").alias("scope"), F.lit("").alias("office"))))
+    month = F.trunc(F.col("updated_at").cast("date"), "month")
+    # Counted before the scopes are made, so the rows to shuffle do not double.
+    docs = dominant.join(versions.select("doc_id", "source", month.alias("month")), "doc_id").groupBy("month", "source", "topic").agg(F.count("*").alias("n"))
+    counts = (docs.select("month", scopes.alias("s"), "topic", "n").groupBy("month", "s.scope", "s.office", "topic")
+              .agg(F.sum("n").alias("n_documents")).checkpoint())
+    keys = ["month", "scope", "office"]
+    totals = counts.groupBy(keys).agg(F.sum("n_documents").alias("total"))
+    shares = counts.join(totals, keys).withColumn("share", F.col("n_documents") / F.col("total"))
+    later = F.add_months("month", 1).alias("month")
+    return (shares.join(totals.select(later, "scope", "office", F.lit(0.0).alias("none")), keys, "left")
+            .join(shares.select(later, "scope", "office", "topic", F.col("share").alias("before")), [*keys, "topic"], "left")
+            .select(*keys, "topic", "n_documents", "share", (F.col("share") - F.coalesce("before", "none")).alias("change")))
+
+
 def recovery_purity(tokens: DataFrame, groups: DataFrame, settings: TopicSettings) -> DataFrame:
     """``algorithm, group, topic, purity``: how well a fit puts each known group in one topic.
 

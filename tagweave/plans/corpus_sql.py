@@ -206,6 +206,18 @@ SELECT w.path AS document, {_title_sql('w.content')} AS title, array_to_string(m
        CAST(w.topic AS VARCHAR) AS topic, CAST(w.rate AS VARCHAR) AS rate, w.content
 FROM with_terms w JOIN merged m USING (doc_id)"""
 
+REPORT_TOPIC_TRENDS_SQL = _with(*_STANDIN).rstrip() + """,
+counted AS (
+  SELECT CAST(date_trunc('month', l.updated_at) AS DATE) AS month, s.scope, s.office, d.topic, count(*) AS n
+  FROM dominant d JOIN latest l USING (doc_id),
+       LATERAL (SELECT 'office' AS scope, trim(coalesce(l.source, ''), ' ') AS office UNION ALL SELECT 'all', '') s
+  GROUP BY ALL),
+shares AS (SELECT *, n / sum(n) OVER (PARTITION BY month, scope, office) AS share FROM counted)
+SELECT s.month, s.scope, s.office, s.topic, s.n AS n_documents, s.share,
+       CASE WHEN EXISTS (SELECT 1 FROM counted c WHERE c.month = s.month - INTERVAL 1 MONTH AND c.scope = s.scope AND c.office = s.office)
+            THEN s.share - coalesce(p.share, 0) END AS change
+FROM shares s LEFT JOIN shares p ON p.month = s.month - INTERVAL 1 MONTH AND p.scope = s.scope AND p.office = s.office AND p.topic = s.topic"""
+
 CURRENT_INDEX_STATE_SQL = """
 SELECT document, title, keywords, topic, rate, content, indexed_at FROM (
   SELECT *, row_number() OVER (PARTITION BY document ORDER BY indexed_at DESC, title DESC NULLS LAST,

@@ -68,14 +68,14 @@ def avg_log_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
     return TopicRun(spark, base_dir).summary().select("n_docs", "log_likelihood", "avg_log_likelihood")
 
 
-def infer_topics_new_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+def infer_topics_new_documents(spark: SparkSession, base_dir: str, settings: tp.TopicSettings | None = None) -> DataFrame:
     """Dominant topics of documents the model was not trained on.
 
     The model is fitted on the documents last updated before the 80th
     percentile of update times and applied to the later ones, as a model
     fitted earlier is applied to documents that arrive after it.
     """
-    run = TopicRun(spark, base_dir)
+    run = TopicRun(spark, base_dir, settings)
     cutoff = run.latest.agg(F.percentile_approx("updated_at", 0.8)).first()[0]
     times = run.latest.select("doc_id", "updated_at")
     old = times.where(F.col("updated_at") < F.lit(cutoff)).select("doc_id")

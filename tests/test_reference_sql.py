@@ -6,7 +6,7 @@ import pytest
 
 from compare import diff
 from conftest import data_dir
-from tagweave.plans import corpus, files, files_sql
+from tagweave.plans import corpus, files, files_sql, jobs
 from tagweave.plans import corpus_sql as sql
 
 CASES = [
@@ -59,3 +59,10 @@ def test_routing_matches_reference_sql(spark, folder):
     base = data_dir(folder)
     problem = diff(files.route_by_suffix(spark, base), base, files_sql.ROUTE_BY_SUFFIX_SQL)
     assert problem is None, problem
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_topic_trends_match_reference_sql(spark, folder):
+    base = data_dir(folder)
+    problem = diff(jobs.report_topic_trends(spark, base), base, sql.REPORT_TOPIC_TRENDS_SQL)
+    assert problem is None, problem

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 
 from tagweave.operators import counts as cnt
@@ -95,3 +96,27 @@ def test_held_out_documents_are_predicted_better_than_by_guessing(spark, algorit
     assert (n_docs, n_tokens) == (9, 720)
     assert 0 < log_perplexity < math.log(vocab.count())
     assert tp.held_out_fit(model, test.limit(0)) == (0, 0, None)
+
+
+@pytest.mark.parametrize("algorithm", ["em", "online"])
+def test_held_out_likelihood_is_never_overstated(spark, algorithm):
+    rng = random.Random(5)
+    rows = [(d, [f"t{rng.random() < (d % 2 or 0.2)}w{rng.randrange(6)}" for _ in range(rng.randint(1, 30))]) for d in range(60)]
+    corpus = spark.createDataFrame(rows, "doc_id long, tokens array<string>")
+    vocab = cnt.build_vocabulary(cnt.term_counts(corpus), size=-1)
+    features = tp.lda_features(corpus, vocab).cache()
+    model = tp.fit_lda(features.where("doc_id % 10 <> 0"), tp.TopicSettings(k=2, max_iter=10, algorithm=algorithm, seed=1))
+    held_out = features.where("doc_id % 10 = 0")
+    # With two topics, the likelihood is an integral over one share, summed here in small steps.
+    a, b = model.estimatedDocConcentration().toArray()
+    weights = model.topicsMatrix().toArray()
+    weights = weights / weights.sum(0)
+    share = (np.arange(20_000) + 0.5) / 20_000
+    density = share ** (a - 1) * (1 - share) ** (b - 1)
+    exact = n_tokens = 0
+    for r in held_out.collect():
+        words = np.outer(weights[r.features.indices, 0], share) + np.outer(weights[r.features.indices, 1], 1 - share)
+        exact += math.log((density * np.exp(r.features.values @ np.log(words))).sum() / density.sum())
+        n_tokens += r.features.values.sum()
+    log_perplexity = tp.held_out_fit(model, held_out)[2]
+    assert -exact / n_tokens <= log_perplexity < -exact / n_tokens + 0.1
