@@ -62,10 +62,13 @@ def refit_topics_keep_ids(spark: SparkSession, base_dir: str, settings: tp.Topic
     early = run.latest.where(F.col("updated_at") < F.lit(before).cast("timestamp")).select("doc_id")
     tokens = run.save(run.tokens.join(early, "doc_id", "left_semi"), "earlier_tokens")
     vocabulary = run.save(cnt.build_vocabulary(cnt.term_counts(tokens)), "earlier_vocabulary")
-    features = run.save(tp.lda_features(tokens, vocabulary), "earlier_features")
     new = tp.describe_topics(run.model, run.vocabulary)
-    # Without earlier terms there is no earlier fit, and no topic to match.
-    old = new.limit(0) if features.isEmpty() else tp.describe_topics(tp.fit_lda(features, run.settings), vocabulary)
+    if vocabulary.isEmpty():
+        # Without earlier terms there is no earlier fit, and no topic to match.
+        old = new.limit(0)
+    else:
+        features = run.save(tp.lda_features(tokens, vocabulary), "earlier_features")
+        old = tp.describe_topics(tp.fit_lda(features, run.settings), vocabulary)
     ids = run.save(tp.kept_topic_ids(old, new, run.settings.k), "topic_ids")
     tag_documents(run, ids)
     return ids.select("topic", "old_terms", "new_terms", "shared")
@@ -86,13 +89,14 @@ def tag_documents_from_files(spark: SparkSession, base_dir: str, settings: tp.To
 
 def tag_folder(spark: SparkSession, root: str, stop_path: str, user_path: str, pos_path: str | None = None,
                settings: tp.TopicSettings | None = None, extractors: dict[str, Callable[[bytes], str]] | None = None,
-               smart: bool = False) -> DataFrame:
+               smart: bool = False, save_as: str | None = None) -> DataFrame:
     """The whole job from a real folder and dictionary text files: one tagged record per readable document.
 
     ``root`` is read recursively; files that cannot be read are put aside and the job goes on.
     Without a part-of-speech file words have no class, so terms of every class count.
     ``extractors`` are functions from a file's bytes to its text by suffix, such as a full PDF parser.
-    ``smart`` resolves overlapping dictionary words over the whole run.
+    ``smart`` resolves overlapping dictionary words over the whole run.  ``save_as`` is a folder for the
+    records as a table.
     """
     work = workspace(spark, "folder-job")
     files = fs.read_folder(spark, root).withColumn("path", fs.relative_path(spark, root))
@@ -100,7 +104,10 @@ def tag_folder(spark: SparkSession, root: str, stop_path: str, user_path: str, p
     dictionaries = Dictionaries.from_lines(read_lines(spark, pos_path) if pos_path else None, read_word_lists(spark, stop_path, user_path))
     run = TopicRun(spark, root, settings, work_dir=work, documents=docs, dictionaries=dictionaries,
                    word_classes=CONTENT_CLASSES if pos_path else None, smart=smart)
-    return tag_documents(run).drop("first_line")
+    records = tag_documents(run).drop("first_line")
+    if save_as:
+        rec.write_records(records, save_as)
+    return records
 
 
 def tag_and_index_documents(spark: SparkSession, base_dir: str, settings: tp.TopicSettings | None = None) -> DataFrame:
