@@ -56,6 +56,18 @@ MATCH_TYPE = pa.list_(pa.struct([("label", pa.string()), ("exact", pa.bool_()),
                                  ("span", pa.string())]))
 
 
+class WordPlace:
+    """Numbers the words at rising positions of a text, reading it once."""
+
+    def __init__(self, text: bytes):
+        self.text, self.at, self.spaces = text, 0, 0
+
+    def number(self, start: int) -> int:
+        self.spaces += self.text.count(b" ", self.at, start)
+        self.at = start
+        return self.spaces - 1
+
+
 class NoticeSearch:
     """Searches texts, given as words with single spaces, for a list of notices."""
 
@@ -71,9 +83,9 @@ class NoticeSearch:
 
     def matches(self, text: bytes) -> Iterator[dict]:
         for n, phrase in self.exact:
-            at = text.find(phrase)
+            at, place = text.find(phrase), WordPlace(text)
             while at >= 0:
-                yield self._found(n, text, at + 1, at + len(phrase) - 1, 0)
+                yield self._found(n, text, at + 1, at + len(phrase) - 1, 0, place)
                 at = text.find(phrase, at + 1)
         for n, pieces, pattern in self.fuzzy:
             starts = set()
@@ -82,20 +94,20 @@ class NoticeSearch:
                 while at >= 0:
                     starts.add(at - offset)
                     at = text.find(piece, at + 1)
-            done = 0
+            done, place = 0, WordPlace(text)
             for start in sorted(starts):
                 low = max(done, start - n.max_edits, 0)
                 m = pattern.search(text, low, start + len(n.words) + 2 * n.max_edits)
                 if m and m.end() > m.start():
-                    yield self._found(n, text, m.start(), m.end(), sum(m.fuzzy_counts))
+                    yield self._found(n, text, m.start(), m.end(), sum(m.fuzzy_counts), place)
                     done = m.end()
 
     @staticmethod
-    def _found(n: Notice, text: bytes, start: int, end: int, edits: int) -> dict:
+    def _found(n: Notice, text: bytes, start: int, end: int, edits: int, place: WordPlace) -> dict:
         span = text[start:end]
         start += len(span) - len(span.lstrip())
         span = span.strip()
-        return {"label": n.label, "exact": not n.max_edits, "first_word": text.count(b" ", 0, start) - 1,
+        return {"label": n.label, "exact": not n.max_edits, "first_word": place.number(start),
                 "n_words": span.count(b" ") + 1, "edits": edits, "score": 1 - edits / len(n.words),
                 "span": span.decode("utf-8", "replace")}
 
