@@ -23,8 +23,8 @@ from .arrow import text_slices
 WORDS = re.compile(r"[^\W_]+")
 WINDOW, STRIDE = 64, 48  # words
 WORD_ROWS, GRAM_ROWS, WIDTH, HIDDEN = 1 << 14, 1 << 14, 12, 12
-TRAINING_TEXTS = 2000  # at most; half of them toxic where there are enough
-TRAINING_CHARS = 5_000  # labelled texts longer than this are not trained on
+TRAINING_TEXTS = 3000  # at most; half of them toxic where there are enough
+TRAINING_CHARS = 20_000_000  # of all training texts together, half for each label; a text is taken whole or not at all
 KNOWN_WORDS = 200_000  # words whose inputs a task remembers before it starts anew
 
 
@@ -134,24 +134,26 @@ class Lexicon(dict):
         return number
 
 
-def spread(texts: list[str], lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
-    """Windows of word numbers, and the text that each comes from."""
-    found, owner = [], []
+def spread(texts: list[str], lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows of word numbers, the text that each comes from and its first word there."""
+    found, owner, starts = [], [], []
     for k, text in enumerate(texts):
         words = [lexicon[w] for w in WORDS.findall(text.lower())]
         for s in windows(len(words)):
             part = words[s:s + WINDOW]
             found.append(part + [0] * (WINDOW - len(part)))
             owner.append(k)
-    return np.array(found, np.int32).reshape(-1, WINDOW), np.array(owner, np.int64)
+            starts.append(s)
+    return np.array(found, np.int32).reshape(-1, WINDOW), np.array(owner, np.int64), np.array(starts, np.int64)
 
 
-def train(texts: list[str], labels: list[int], epochs: int = 4, batch: int = 256, seed: int = 3) -> Network:
-    """Fit a network to labelled texts."""
+def train(texts: list[str], labels: list[int], epochs: int = 5, batch: int = 256, seed: int = 3) -> Network:
+    """Fit a network to labelled texts.  Without texts of both labels, it scores every text alike, as not toxic."""
     net, rng, lexicon = Network(), np.random.default_rng(seed), Lexicon()
-    if not texts or len(set(labels)) < 2:
+    if len(set(labels)) < 2:
+        net.p["out"][:] = 0
         return net
-    numbers, owner = spread(texts, lexicon)
+    numbers, owner, _ = spread(texts, lexicon)
     y = np.array(labels, np.float32)
     rows = lexicon.rows
     sizes = np.array([len(g) for _, g in rows])
@@ -198,18 +200,25 @@ def score_windows(net: Network, numbers: np.ndarray, gates: list[np.ndarray], ba
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, label: str = "toxic", held_out: int = 2) -> tuple[list[str], list[int]]:
-    """Texts and labels to learn from: at most TRAINING_TEXTS of up to TRAINING_CHARS characters.
+    """Texts and labels to learn from: at most TRAINING_TEXTS with TRAINING_CHARS characters in all.
 
-    Rows are taken in the order of a hash of their id.  Those whose crc32 modulo 4 is ``held_out`` are not read.
+    Rows are taken in the order of a hash of their id, whatever their length, until either is reached.
+    Those whose crc32 modulo 4 is ``held_out`` are not read.
     """
+    docs = docs.select("doc_id", "text").where(F.length("text") > 0)
     known = labels.where(F.col(label).isNotNull() & (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 != held_out)).select("doc_id", F.col(label).alias("y"))
-    short = docs.where(F.length("text").between(1, TRAINING_CHARS)).select("doc_id")
-    picked = [r for y in (0, 1) for r in known.where(F.col("y") == y).join(short, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id")
-              .limit(TRAINING_TEXTS // 2).collect()]
-    if not picked:
+    sized = docs.select("doc_id", F.length("text").alias("size"))
+    chosen = {}
+    for y in (0, 1):
+        room = TRAINING_CHARS // 2
+        for r in known.where(F.col("y") == y).join(sized, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS // 2).collect():
+            if r.size <= room:
+                room -= r.size
+                chosen[r.doc_id] = y
+    if not chosen:
         return [], []
-    chosen = F.broadcast(docs.sparkSession.createDataFrame([(r.doc_id, int(r.y)) for r in picked], "doc_id long, y int"))
-    rows = docs.where(F.length("text") <= TRAINING_CHARS).join(chosen, "doc_id").select("doc_id", "text", "y").collect()
+    picked = F.broadcast(docs.sparkSession.createDataFrame(list(chosen.items()), "doc_id long, y int"))
+    rows = docs.join(picked, "doc_id").collect()
     rows.sort(key=lambda r: (r.doc_id, r.text))
     return [r.text for r in rows], [r.y for r in rows]
 
@@ -227,13 +236,13 @@ def toxicity(docs: DataFrame, net: Network, id_col: str = "doc_id", text_col: st
             if len(lexicon) > KNOWN_WORDS:
                 lexicon, gates = Lexicon(), [np.empty((0, 3 * HIDDEN), np.float32)] * 2
             texts = part.column("text").to_pylist()
-            numbers, owner = spread(texts, lexicon)
+            numbers, owner, starts = spread(texts, lexicon)
             if len(gates[0]) < len(lexicon.rows):
                 gates = [np.concatenate([a, b]) for a, b in zip(gates, net.gates(net.inputs(lexicon.rows[len(gates[0]):])))]
             p = score_windows(net, numbers, gates).astype(float)
             first = np.flatnonzero(np.diff(owner, prepend=-1))
             best = np.lexsort((-p, owner))[first]
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(np.clip(p[best], 0, 1)), pa.array((best - first) * STRIDE)],
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(np.clip(p[best], 0, 1)), pa.array(starts[best])],
                                              ["id", "score", "window"])
 
     kind = rows.schema["id"].dataType.simpleString()
