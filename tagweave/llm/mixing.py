@@ -9,7 +9,9 @@ all documents, and no rate falls below zero.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -27,10 +29,11 @@ STEPS = 40
 def domain_classifier(docs: DataFrame, labelled: DataFrame, domains: list[str], max_rows: int = LABELLED_ROWS) -> PipelineModel:
     """Fit word features and a softmax classifier to the texts of rows of ``doc_id`` and ``domain``.
 
-    Takes up to ``max_rows`` rows in the order of a hash of their id, before any text is read.
+    Takes up to ``max_rows`` rows, as many of each domain, in the order of a hash of their id and before any text is read.
     """
     number = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
-    rows = written(labelled.where(F.col("domain").isin(domains)).select("doc_id", "domain").orderBy(F.xxhash64("doc_id"), "domain").limit(max_rows), "labelled-rows")
+    of = lambda d: labelled.where(F.col("domain") == d).select("doc_id", "domain").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows // len(domains))
+    rows = written(reduce(DataFrame.unionByName, map(of, domains)), "labelled-rows")
     rows = written(docs.select("doc_id", "text").join(F.broadcast(rows), "doc_id")
                    .select(F.coalesce("text", F.lit("")).alias("text"), number.cast("double").alias("label")), "labelled-texts")
     steps = [RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{M}]+"),
@@ -40,10 +43,13 @@ def domain_classifier(docs: DataFrame, labelled: DataFrame, domains: list[str],
     return Pipeline(stages=steps).fit(rows)
 
 
-def memberships(docs: DataFrame, model: PipelineModel) -> DataFrame:
+def memberships(docs: DataFrame, model: PipelineModel, n_domains: int) -> DataFrame:
     """``doc_id``, ``tokens`` (words), ``shares`` (the domains' probabilities) and ``row`` (its columns) of every document."""
+    # A model that saw no text of the last domains has no probability for them.
+    known = vector_to_array("probability")
+    shares = F.array(*(F.coalesce(F.get(known, F.lit(i)), F.lit(0.0)) for i in range(n_domains)))
     rows = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"), F.struct("*").alias("row"))
-    return model.transform(rows).select("doc_id", F.size("words").cast("long").alias("tokens"), vector_to_array("probability").alias("shares"), "row")
+    return model.transform(rows).select("doc_id", F.size("words").cast("long").alias("tokens"), shares.alias("shares"), "row")
 
 
 def fit_rates(members: DataFrame, weights: list[float], least: float = 0.0, growth: float = 1.0,
@@ -52,7 +58,7 @@ def fit_rates(members: DataFrame, weights: list[float], least: float = 0.0, grow
 
     The total is ``growth`` times the smallest one at which no domain must shrink.  No rate is below
     ``least``; with 1, every document stays, which needs some growth to leave room.  Domains
-    without tokens get no target.
+    without tokens get no target.  Warns if the targets are not met within ``steps`` steps.
     """
     k = range(len(weights))
     share = lambda i: F.col("shares")[i]
@@ -71,6 +77,8 @@ def fit_rates(members: DataFrame, weights: list[float], least: float = 0.0, grow
             break
         rate = F.greatest(F.lit(least), rate - sum((share(i) * F.lit(gap[i]) for i in k), F.lit(0.0)))
         have = totals(rate)
+    else:
+        warnings.warn(f"after {steps} steps the domains have {[round(h) for h in have]} tokens; the targets are {[round(t) for t in target]}")
     return rate
 
 
@@ -101,7 +109,7 @@ def mixed(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], le
     if len(domains) < 2:
         return docs.select("doc_id", F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[^\p{L}\p{M}]+"), "")).cast("long").alias("tokens"),
                            F.create_map().cast("map<string,double>").alias("shares"), F.lit(1.0).alias("rate"), F.lit(1).alias("copies"))
-    members = written(memberships(docs, domain_classifier(docs, labelled, domains)).drop("row"), "memberships")
+    members = written(memberships(docs, domain_classifier(docs, labelled, domains), len(domains)).drop("row"), "memberships")
     return (members.withColumn("rate", rated(members, targets, domains, least, growth)).select(
         "doc_id", "tokens", F.map_from_arrays(F.array(*map(F.lit, domains)), "shares").alias("shares"), "rate",
         copies(F.col("rate")).alias("copies")))
@@ -116,6 +124,6 @@ def mixed_documents(docs: DataFrame, labelled: DataFrame, targets: Mapping[str,
     domains = labelled_domains(labelled, targets)
     if len(domains) < 2:
         return docs
-    members = written(memberships(docs, domain_classifier(docs, labelled, domains)), "classified-rows")
+    members = written(memberships(docs, domain_classifier(docs, labelled, domains), len(domains)), "classified-rows")
     rate = rated(written(members.drop("row"), "memberships"), targets, domains, least, growth)
     return members.select("row", F.explode(F.array_repeat(F.lit(0), copies(rate)))).select("row.*")
