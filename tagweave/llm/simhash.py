@@ -4,11 +4,16 @@ Two fingerprints of 64 bits that differ in at most four bits differ in at most o
 of some third.  Each fingerprint is therefore indexed under its thirds with one bit
 blotted out (64 keys in all): those that may link share a key, and the whole
 fingerprints decide.  Equal fingerprints are one node, so exact copies cost nothing.
+
+A third has some 20 bits, which unrelated fingerprints share once there are millions.  Then the
+fingerprints are cut into five, of which some two together differ in at most one bit, and indexed under
+pairs: more keys, but far fewer chance meetings.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +26,7 @@ from .components import connected_components
 from .store import written
 
 BITS = 64
+MANY_FINGERPRINTS = 2 << 20  # beyond so many, keys are made of pairs of segments
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
@@ -55,11 +61,15 @@ def fingerprints(docs: DataFrame, shingle: int = 4, id_col: str = "doc_id", text
     return rows.mapInArrow(run, f"id {kind}, fp long").withColumnRenamed("id", id_col)
 
 
-def thirds() -> list[int]:
-    """Bit masks of the three segments, as signed longs."""
-    cuts = [BITS * i // 3 for i in range(4)]
-    masks = [(1 << b) - (1 << a) for a, b in zip(cuts, cuts[1:])]
-    return [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
+def signed(bits: int) -> int:
+    """64 bits as a signed long."""
+    return bits - (1 << BITS) if bits >> (BITS - 1) else bits
+
+
+def key_masks(segments: int, together: int) -> list[int]:
+    """Bit masks of all choices of ``together`` among so many segments of a fingerprint."""
+    cuts = [BITS * i // segments for i in range(segments + 1)]
+    return [sum(part) for part in combinations([(1 << b) - (1 << a) for a, b in zip(cuts, cuts[1:])], together)]
 
 
 def linked_fingerprints(nodes: DataFrame, max_bits: int = 4) -> DataFrame:
@@ -70,19 +80,21 @@ def linked_fingerprints(nodes: DataFrame, max_bits: int = 4) -> DataFrame:
     """
     if not 0 <= max_bits <= 5:
         raise ValueError("three segments find differences of up to five bits")
-    masks = [F.lit(m) for m in thirds()]
-    bit = F.explode(F.transform(F.sequence(F.lit(0), F.lit(BITS - 1)), lambda i: F.call_function("shiftleft", F.lit(1).cast("long"), i)))
-    keys = nodes.select("node", "fp", bit.alias("bit"))
-    segment = F.when(F.col("bit").bitwiseAND(masks[0]) != 0, masks[0]).when(F.col("bit").bitwiseAND(masks[1]) != 0, masks[1]).otherwise(masks[2])
-    keys = keys.select("node", "fp", "bit", F.col("fp").bitwiseAND(segment).bitwiseAND(F.bitwise_not("bit")).alias("rest"))
+    masks = key_masks(max_bits + 1, 2) if max_bits > 1 and nodes.count() > MANY_FINGERPRINTS else key_masks(3, 1)
+    # A key is numbered by its mask and by the bit that is blotted out.
+    variants = F.array(*(F.struct(F.lit(64 * i + b).alias("key"), F.lit(signed(m & ~(1 << b))).alias("mask"))
+                         for i, m in enumerate(masks) for b in range(BITS) if m >> b & 1))
+    keys = nodes.select("node", "fp", F.explode(variants).alias("v")).select("node", "fp", "v.key", F.col("fp").bitwiseAND(F.col("v.mask")).alias("rest"))
     x, y = keys.alias("x"), keys.alias("y")
     differ = F.col("x.fp").bitwiseXOR(F.col("y.fp"))
-    # The first segment with at most one differing bit: that bit, or the segment's lowest if none differs.
-    first = F.coalesce(*(F.when(F.bit_count(differ.bitwiseAND(m)) <= 1,
-                                F.when(differ.bitwiseAND(m) == 0, m.bitwiseAND(-m)).otherwise(differ.bitwiseAND(m)))
-                         for m in masks))
-    return x.join(y, (F.col("x.bit") == F.col("y.bit")) & (F.col("x.rest") == F.col("y.rest"))
-                  & (F.col("x.node") < F.col("y.node")) & (F.bit_count(differ) <= max_bits) & (first == F.col("x.bit"))
+    # The first mask with at most one differing bit: that bit, or the mask's lowest if none differs.
+    # The highest bit alone is the least long, from which nothing can be subtracted.
+    place = lambda bit: F.coalesce(F.bit_count(F.try_subtract(bit, F.lit(1))), F.lit(BITS - 1))
+    within = lambda m: differ.bitwiseAND(F.lit(signed(m)))
+    first = F.coalesce(*(F.when(F.bit_count(within(m)) <= 1, 64 * i + F.when(within(m) == 0, (m & -m).bit_length() - 1).otherwise(place(within(m))))
+                         for i, m in enumerate(masks)))
+    return x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.rest") == F.col("y.rest"))
+                  & (F.col("x.node") < F.col("y.node")) & (F.bit_count(differ) <= max_bits) & (first == F.col("x.key"))
                   ).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
 
 
