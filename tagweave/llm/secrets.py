@@ -8,6 +8,8 @@ words, and the path and words around it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -21,8 +23,9 @@ SHORTEST = 16  # characters of a candidate that follows no credential's name
 NAMES = "token|secret|passw|api.?key|auth|credential|private"
 MARKS = "\"'`=:,;(){}<>\\[\\]"  # inside a word, these stand between names and values
 LABELLED_FINDINGS = 5000  # the forest learns from at most so many
-# Words that show a name, an address or a stand-in rather than a key.
-DICTIONARY = ("example", "sample", "test", "dummy", "your", "insert", "here", "change", "placeholder", "user", "name", "mail", "http", "www",
+DICTIONARY_WORDS = 5000  # the most common words of the texts
+# Parts of words that show a name, an address or a stand-in rather than a key.
+STAND_INS = ("example", "sample", "test", "dummy", "your", "insert", "here", "change", "placeholder", "user", "name", "mail", "http", "www",
               "com", "org", "version", "commit", "file", "image", "index", "page", "document", "password", "secret", "token", "key")
 FEATURES = ("length", "switches", "digits", "capitals", "distinct", "vowels", "dictionary", "named", "assigned", "quoted", "test_path", "hash_near")
 
@@ -57,19 +60,29 @@ def candidates(docs: DataFrame, text_col: str = "text", path_col: str = "source"
     return found.where(spelled(F.col("f")) & ((F.length("f.value") >= SHORTEST) | named(F.col("f.before")))).select("doc_id", "path", "word", "f.*")
 
 
-def with_features(found: DataFrame) -> DataFrame:
-    """Add the FEATURES of each finding (``value``, ``before``, ``after``, ``path``)."""
+def common_words(docs: DataFrame, text_col: str = "text", n: int = DICTIONARY_WORDS) -> list[str]:
+    """The ``n`` most common words of three or more letters in all texts, in lower case."""
+    words = docs.select(F.explode(F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(r"\p{L}{3,}"), F.lit(0))).alias("word"))
+    return [r.word for r in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(n).collect()]
+
+
+def with_features(found: DataFrame, dictionary: Sequence[str] = ()) -> DataFrame:
+    """Add the FEATURES of each finding (``value``, ``before``, ``after``, ``path``); ``dictionary`` has known words."""
     core = F.regexp_replace("value", r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
     size = F.greatest(F.length("core"), F.lit(1))
     count = lambda pattern: F.regexp_count("core", F.lit(pattern)) / size
     flag = lambda column, pattern: F.lower(column).rlike(pattern).cast("double")
-    known = "|".join(sorted(DICTIONARY, key=len, reverse=True))
+    # Words begin at capitals too.  Stand-ins count wherever they are, dictionary words only whole.
+    parts = F.lower(F.regexp_replace("core", r"(?<=\p{Ll})(?=\p{Lu})", " "))
+    rest = F.regexp_replace(parts, "|".join(sorted(STAND_INS, key=len, reverse=True)), " ")
+    whole = F.filter(F.regexp_extract_all(rest, F.lit(r"\p{L}{3,}"), F.lit(0)), lambda w: w.isin(list(dictionary)))
+    unknown = F.length(F.replace(rest, F.lit(" "), F.lit(""))) - F.length(F.array_join(whole, ""))
     features: dict[str, Column] = {
         "length": F.length("core").cast("double"),
         "switches": count("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])|[a-z](?=[A-Z])"),
         "digits": count("[0-9]"), "capitals": count("[A-Z]"), "vowels": count("[aeiouAEIOU]"),
         "distinct": F.size(F.array_distinct(F.split("core", ""))) / size,
-        "dictionary": 1 - F.length(F.regexp_replace(F.lower("core"), known, "")) / size,
+        "dictionary": 1 - unknown / size,
         "named": flag(F.col("before"), NAMES),
         "assigned": flag(F.col("before"), "[=:][\"'`\\s]*$"), "quoted": flag(F.col("value"), "^[\"'`]"),
         "test_path": flag(F.col("path"), "test|example|sample|doc"),
@@ -78,10 +91,12 @@ def with_features(found: DataFrame) -> DataFrame:
     return found.withColumn("core", core).withColumns(features)
 
 
-def fit_forest(labelled: DataFrame, max_rows: int = LABELLED_FINDINGS) -> PipelineModel:
-    """Train on findings with ``is_secret`` (0 or 1), in the order of a hash of their value."""
+def fit_forest(labelled: DataFrame, dictionary: Sequence[str] = (), max_rows: int = LABELLED_FINDINGS) -> PipelineModel | None:
+    """Train on findings with ``is_secret`` (0 or 1), in the order of a hash of their value; None without findings."""
     rows = labelled.where("is_secret IS NOT NULL").orderBy(F.xxhash64("value", "before"), "value").limit(max_rows)
-    rows = written(with_features(rows).select(*FEATURES, F.col("is_secret").cast("double").alias("label")), "labelled-findings")
+    rows = written(with_features(rows, dictionary).select(*FEATURES, F.col("is_secret").cast("double").alias("label")), "labelled-findings")
+    if rows.isEmpty():
+        return None
     return Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
                             RandomForestClassifier(numTrees=30, maxDepth=6, seed=1)]).fit(rows)
 
@@ -90,9 +105,12 @@ def find_secrets(docs: DataFrame, labelled: DataFrame, threshold: float = 0.5) -
     """Every candidate with its ``score`` and whether it ``is_secret``.
 
     Returns ``doc_id``, ``word``, ``length``, ``value_sha256`` (never the value), ``score`` and ``is_secret``.
-    Null texts have no candidates.  Repeated rows give repeated findings.  ``labelled`` must have findings of both kinds.
+    Null texts have no candidates.  Repeated rows give repeated findings.  Without ``labelled`` findings
+    nothing can be judged: ``score`` and ``is_secret`` are null.
     """
-    scored = fit_forest(labelled).transform(with_features(candidates(docs)))
-    score = vector_to_array("probability")[1]
-    return scored.select("doc_id", "word", F.col("length").cast("int").alias("length"), F.sha2("core", 256).alias("value_sha256"),
-                         score.alias("score"), (score >= threshold).alias("is_secret"))
+    dictionary = common_words(docs)
+    found, forest = with_features(candidates(docs), dictionary), fit_forest(labelled, dictionary)
+    score = F.lit(None).cast("double") if forest is None else vector_to_array("probability")[1]
+    return (found if forest is None else forest.transform(found)).select(
+        "doc_id", "word", F.col("length").cast("int").alias("length"), F.sha2("core", 256).alias("value_sha256"),
+        score.alias("score"), (score >= threshold).alias("is_secret"))
