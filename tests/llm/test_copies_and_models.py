@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+import xxhash
 
 from tagweave.llm import components, mixing, repeats, secrets, sharding, simhash, toxicity
 
@@ -17,7 +18,9 @@ def test_components_follow_long_paths(spark):
     assert got == {i: 0 for i in range(31)} | {100: 100, 101: 100}
 
 
-def test_every_close_fingerprint_pair_is_linked_once(spark):
+@pytest.mark.parametrize("many", [simhash.MANY_FINGERPRINTS, 0])
+def test_every_close_fingerprint_pair_is_linked_once(spark, monkeypatch, many):
+    monkeypatch.setattr(simhash, "MANY_FINGERPRINTS", many)
     rng = random.Random(1)
     base = [rng.getrandbits(64) for _ in range(30)]
     prints = {b ^ sum(1 << i for i in rng.sample(range(64), rng.randint(0, 5))) for b in base for _ in range(8)}
@@ -137,3 +140,64 @@ def test_network_learns_marked_words(spark):
     rows = [(i, make(i % 2)) for i in range(60)] + [(100, None), (101, ""), (102, make(0) * 5 + make(1) + make(0) * 5)]
     got = {r.doc_id: r.score for r in toxicity.toxicity(spark.createDataFrame(rows, "doc_id long, text string"), net).collect()}
     assert np.mean([(got[i] > 0.5) == i % 2 for i in range(60)]) > 0.95 and got[102] > 0.5 and 0 <= got[100] == got[101] <= 1
+
+
+def test_fingerprint_bits_follow_most_shingles():
+    words = "one two three four five six seven two three four five".split()
+    hashes = [xxhash.xxh64_intdigest(" ".join(words[i:i + 4]).encode(), 42) for i in range(len(words) - 3)]
+    want = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+    assert simhash.fingerprint(" ONE Two three\tfour five six\nseven two three four five ".encode()) % 2**64 == want
+
+
+def test_windows_are_named_by_their_first_word(spark):
+    # Made-up words; "zorg" stands for an insult.
+    rng = random.Random(4)
+    words = ["".join(rng.choices("aeiklmnst", k=5)) for _ in range(200)]
+    make = lambda bad: " ".join(["zorg" if bad and i % 9 == 4 else rng.choice(words) for i in range(80)])
+    docs = spark.createDataFrame([(i, make(i % 2), "c") for i in range(400)] + [(900, " ".join(rng.choice(words) for _ in range(90)) + " zorg" * 10, "c"), (901, "a b " * 60_000, "c")],
+                                 "doc_id long, text string, y string")
+    labels = spark.createDataFrame([(i, i % 2, "d") for i in range(400)], "doc_id long, toxic int, y string")
+    got = {r.doc_id: r for r in toxicity.toxicity_report(docs, labels).collect()}
+    assert got[900].window == 36 and got[900].predicted == 1 and len(got) == 402
+    # Without labels, all texts are alike.
+    assert {r.predicted for r in toxicity.toxicity_report(docs, labels.limit(0)).collect()} == {0}
+    assert toxicity.toxicity_report(docs.limit(0), labels).collect() == []
+
+
+def test_long_labelled_texts_are_trained_on(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TRAINING_CHARS", 300_000)
+    docs = spark.createDataFrame([(i, "w " * (60_000 if i == 4 else 20)) for i in range(40)], "doc_id long, text string")
+    texts, y = toxicity.training_rows(docs, spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int"))
+    from zlib import crc32
+    assert len(texts) == len(y) == sum(crc32(str(i).encode()) % 4 != 2 for i in range(40)) and (max(map(len, texts)) == 120_000) == (crc32(b"4") % 4 != 2)
+
+
+def test_a_rare_domain_is_learned(spark):
+    docs = spark.createDataFrame([(i, "zeta omega zeta" if i == 77 else f"alpha beta gamma w{i}" if i % 2 else f"uno dos tres v{i}") for i in range(300)], "doc_id long, text string")
+    labelled = docs.selectExpr("doc_id", "CASE WHEN doc_id = 77 THEN 'zz' WHEN doc_id % 2 = 1 THEN 'aa' ELSE 'bb' END AS domain")
+    model = mixing.domain_classifier(docs, labelled, ["aa", "bb", "zz"], max_rows=30)
+    shares = {r.doc_id: r.shares for r in mixing.memberships(docs, model, 3).collect()}
+    assert shares[77][2] > 0.5 > shares[78][2]
+    # A model that never saw the last domain gives it no share.
+    model = mixing.domain_classifier(docs, labelled.where("domain <> 'zz'"), ["aa", "bb"])
+    assert all(len(r.shares) == 3 and r.shares[2] == 0 for r in mixing.memberships(docs, model, 3).collect())
+
+
+def test_unseen_kinds_of_secrets_are_found(spark):
+    # Made-up values of well-known shapes; none is a real credential.
+    rng = random.Random(8)
+    draw = lambda letters, n: "".join(rng.choices(letters, k=n))
+    hexa, upper, mixed = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789"
+    prose = ["river", "garden", "window", "market", "stone", "evening", "people", "nothing"]
+    labelled = []
+    for _ in range(80):
+        labelled += [(1, f'"{draw(hexa, 40)}"', "token =", "and"), (1, draw(mixed, 24), "password =", ""), (0, draw(hexa, 40), "in commit", "of"),
+                     (0, draw("0123456789", 16), "paid with", "on"), (0, rng.choice(prose), "the password", "and"), (0, "".join(rng.sample(prose, 3)), "see the", "for")]
+    planted = [f"aws_secret_key: {draw(upper, 20)} end" for _ in range(20)] + [f"api_key='{draw(mixed, 36)}'" for _ in range(20)] + [f'{{"auth_token": "{draw(hexa, 32)}"}}' for _ in range(20)]
+    clean = [" ".join(rng.choices(prose, k=12)) + " the secret garden" for _ in range(60)]
+    docs = spark.createDataFrame([(i, t, "s", "v") for i, t in enumerate(planted + clean)], "doc_id long, text string, source string, value string")
+    findings = spark.createDataFrame([(*f, "s") for f in labelled], "is_secret int, value string, before string, after string, path string")
+    hit = {r.doc_id for r in secrets.find_secrets(docs, findings).where("is_secret").collect()}
+    assert len(hit & set(range(60))) >= 54 and len(hit - set(range(60))) <= 3
+    assert secrets.find_secrets(docs.limit(0), findings.limit(0)).collect() == []
+    assert {r.is_secret for r in secrets.find_secrets(docs, findings.limit(0)).collect()} == {None}

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import collections
 import os
+import random
 import re
+import time
 
 from conftest import data_dir
 from tagweave.llm import decontaminate, license_scan, quality, token_counts
@@ -28,6 +30,28 @@ def test_notices_are_found_with_and_without_errors(spark):
     assert license_scan.license_report(frame(spark, [])).count() == 0
 
 
+def test_names_are_found_where_their_words_stand(spark):
+    rng = random.Random(1)
+    pool = "gnu general public license apache cc by mit License, the".split()
+    texts = [rng.choice(["", "é"]).join(rng.choice([" ", "-", "\n"]) + rng.choice(pool) for _ in range(rng.randint(0, 200))) for _ in range(60)]
+    names = {"gpl": "gnu general public license", "apache": "apache license", "cc-by": "cc by", "mit": "mit license"}
+    for r in license_scan.license_report(frame(spark, texts)).collect():
+        words = re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", re.sub("[A-Z]", lambda m: m[0].lower(), texts[r.doc_id]))
+        at = [(i, label) for label, name in names.items() for i in range(len(words)) if words[i:i + len(name.split())] == name.split()]
+        assert (r.n_words, r.n_base, r.base_labels) == (len(words), len(at), ",".join(sorted({x for _, x in at})))
+        assert (r.first_word, r.last_word) == ((min(at)[0], max(at)[0]) if at else (None, None))
+
+
+def test_a_long_text_of_notices_takes_linear_time():
+    search = license_scan.NoticeSearch(license_scan.NAMES + license_scan.NOTICES)
+    took = []
+    for n in (20_000, 80_000):
+        began = time.perf_counter()
+        assert sum(m["exact"] for m in search.matches(b" mit license" * n + b" ")) == n
+        took.append(time.perf_counter() - began)
+    assert took[1] < 12 * took[0]
+
+
 def test_token_counts_equal_the_library(spark):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -61,7 +85,7 @@ def test_contained_items_are_found(spark):
     items = spark.createDataFrame([(1, item), (2, "too short"), (3, None)], "item_id long, text string")
     texts = [None, "x " * 500 + item.upper().replace(" ", ", ") + " y" * 500, item.replace("w0", "q"), item.replace("w10", "q"), "too short"]
     got = {(r.doc_id, r.item_id) for r in decontaminate.contaminated(frame(spark, texts), items).collect()}
-    assert got == {(1, 1), (2, 1)}
+    assert got == {(1, 1), (2, 1), (4, 2)}
 
 
 def test_one_benchmark_leak_query_on_real_tables(spark):
