@@ -17,6 +17,8 @@ from tagweave.llm.simhash import near_duplicates
 from tagweave.llm.store import hinted, written
 from tagweave.sources.tables import read_table
 
+LISTED_COPIES = 500_000
+
 
 def drop_bad(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the quality rules reject go."""
@@ -28,8 +30,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     groups = near_duplicates(docs, shingle=4, max_bits=4)
     gone = written(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-duplicates")
     twice = written(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
-    # Copies grow with the documents: their ids are hashed, and no text is sorted.
-    kept = docs.join(gone.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+    # Every task holds the copies' ids if they are few enough.  Otherwise they are hashed, and no text is sorted.
+    few = gone.limit(LISTED_COPIES + 1).count() <= LISTED_COPIES
+    kept = docs.join(gone.hint("broadcast" if few else "shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
     if twice.isEmpty():
         return kept
     repeated = kept.join(hinted(twice), "doc_id", "left_semi").dropDuplicates(["doc_id"])
