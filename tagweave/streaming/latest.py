@@ -1,35 +1,33 @@
 """Keeping the latest row per key while rows stream in, in any order.
 
-"Latest" is a ``max`` over an ordering struct, which is associative and
-commutative: Spark's streaming aggregation keeps one running maximum per key
-in its checkpointed state store, and every micro-batch emits only the keys it
-changed (update mode).  Those rows are upserted into a keyed table through
-``foreachBatch``.  Late rows that are older never change a key's maximum;
-repeated rows change nothing; batch sizes, arrival order and restarts from
-the checkpoint leave the final table the same.
+"Latest" is a ``max`` over an ordering struct, which gives the same row however the rows are
+grouped.  So the stream needs no state: each micro-batch is reduced to one row per key and
+appended to a keyed log, and the log's greatest row per key is the current one.  Texts
+lie in the log only, never in a state store.  Late rows that are older never win; repeated rows change
+nothing; batch sizes, arrival order, compactions and restarts from the checkpoint leave the table the same.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tagweave.streaming.upsert import current_rows, read_log, write_batch
+from tagweave.streaming.upsert import compact_log, greatest_rows, read_log, write_batch
 
 
-def latest_per_key(stream: DataFrame, keys: list[str], order_cols: list[str], value_cols: list[str]) -> DataFrame:
-    """A streaming aggregation: per key, the row with the greatest ``order_cols`` then ``value_cols``."""
-    best = F.max(F.struct(*order_cols, *value_cols)).alias("w")
-    return stream.groupBy(*keys).agg(best).select(*keys, *[F.col(f"w.{c}").alias(c) for c in order_cols + value_cols])
+def start_upsert(rows: DataFrame, table_path: str, checkpoint: str, keys: list[str], order_cols: list[str],
+                 available_now: bool = True, processing_time: str | None = None, compact_every: int | None = None) -> StreamingQuery:
+    """Upsert the streaming ``rows`` into the keyed table at ``table_path``.
 
+    Of a key's rows the one with the greatest ``order_cols`` (nulls lowest) stays; these and ``keys`` are the
+    table's columns.  After every ``compact_every`` batches the log is reduced to one row per key.
+    """
+    def process(batch: DataFrame, batch_id: int) -> None:
+        write_batch(greatest_rows(batch, keys, order_cols), table_path, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_log(batch.sparkSession, table_path, keys, order_cols)
 
-def start_upsert(rows: DataFrame, table_path: str, checkpoint: str, available_now: bool = True,
-                 processing_time: str | None = None) -> StreamingQuery:
-    """Upsert a streaming aggregation's changed rows into the keyed table at ``table_path``."""
-    writer = (rows.writeStream.outputMode("update")
-              .foreachBatch(lambda df, batch_id: write_batch(df, table_path, batch_id))
-              .option("checkpointLocation", checkpoint))
+    writer = rows.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
@@ -37,14 +35,13 @@ def start_upsert(rows: DataFrame, table_path: str, checkpoint: str, available_no
     return writer.start()
 
 
-def read_table_state(spark: SparkSession, table_path: str, keys: list[str]) -> DataFrame:
-    """The keyed table as it stands: per key, the row of the latest batch."""
-    return current_rows(read_log(spark, table_path), keys)
+def read_table_state(spark: SparkSession, table_path: str, keys: list[str], order_cols: list[str]) -> DataFrame:
+    """The keyed table as it stands: per key, the greatest row written so far."""
+    return greatest_rows(read_log(spark, table_path), keys, order_cols)
 
 
 DOCUMENT_KEY = ["doc_id"]
-DOCUMENT_ORDER = ["updated_at", "ingested_at", "text"]
-DOCUMENT_VALUES = ["path", "source"]
+DOCUMENT_ORDER = ["updated_at", "ingested_at", "text", "path", "source"]
 
 INDEX_KEY = ["document"]
 INDEX_ORDER = ["indexed_at", "title", "keywords", "topic", "rate", "content"]
@@ -56,15 +53,13 @@ def stream_latest_documents(spark: SparkSession, feed: DataFrame, table_path: st
     Returns ``doc_id, path, source, text, updated_at`` once the available
     input is processed; a later call with the same checkpoint resumes.
     """
-    rows = latest_per_key(feed, DOCUMENT_KEY, DOCUMENT_ORDER, DOCUMENT_VALUES)
-    start_upsert(rows, table_path, checkpoint).awaitTermination()
-    state = read_table_state(spark, table_path, DOCUMENT_KEY)
+    start_upsert(feed, table_path, checkpoint, DOCUMENT_KEY, DOCUMENT_ORDER).awaitTermination()
+    state = read_table_state(spark, table_path, DOCUMENT_KEY, DOCUMENT_ORDER)
     return state.select("doc_id", "path", "source", "text", "updated_at")
 
 
 def stream_index_upsert(spark: SparkSession, writes: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
     """Drain a stream of index writes into the index table, latest write per document winning."""
-    rows = latest_per_key(writes, INDEX_KEY, INDEX_ORDER, [])
-    start_upsert(rows, table_path, checkpoint).awaitTermination()
-    state = read_table_state(spark, table_path, INDEX_KEY)
+    start_upsert(writes, table_path, checkpoint, INDEX_KEY, INDEX_ORDER).awaitTermination()
+    state = read_table_state(spark, table_path, INDEX_KEY, INDEX_ORDER)
     return state.select("document", "title", "keywords", "topic", "rate", "content", "indexed_at")

@@ -13,7 +13,7 @@ from tagweave.operators import segment as seg
 from tagweave.operators.documents import latest_document_versions, prepare_documents
 from tagweave.operators.index import current_index_state
 from tagweave.sources.files import extraction_outcomes
-from tagweave.streaming import incremental, ingest, latest
+from tagweave.streaming import incremental, ingest, latest, upsert
 
 FEED = "doc_id long, path string, source string, text string, updated_at timestamp, ingested_at timestamp"
 T = [dt.datetime(2020, 1, d) for d in range(1, 10)]
@@ -51,9 +51,8 @@ def test_latest_documents_stream_equals_batch_and_survives_restart(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     table, ck = f"{work}/table", f"{work}/ck"
     # First run sees only some files, the restart the rest.
-    rows = latest.latest_per_key(stream_of(spark, landing, schema), latest.DOCUMENT_KEY,
-                                 latest.DOCUMENT_ORDER, latest.DOCUMENT_VALUES)
-    q = latest.start_upsert(rows, table, ck, available_now=False, processing_time="1 second")
+    q = latest.start_upsert(stream_of(spark, landing, schema), table, ck, latest.DOCUMENT_KEY, latest.DOCUMENT_ORDER,
+                            available_now=False, processing_time="1 second", compact_every=1)
     ingest.stop_after_batches(q, 1)
     got = latest.stream_latest_documents(spark, stream_of(spark, landing, schema), table, ck)
     batch = latest_document_versions(spark.createDataFrame(ROWS, FEED))
@@ -61,6 +60,22 @@ def test_latest_documents_stream_equals_batch_and_survives_restart(spark):
     assert {r.doc_id: r.text for r in got.collect()}[1] == "甲乙丙丁 new"
 
 
+def test_older_rows_that_arrive_after_a_compaction_change_nothing(spark):
+    landing, schema = land(spark, ROWS, FEED, per_file=1)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    query = latest.start_upsert(stream_of(spark, landing, schema), f"{work}/table", f"{work}/ck", latest.DOCUMENT_KEY,
+                                latest.DOCUMENT_ORDER, compact_every=2)
+    query.awaitTermination()
+    # The stream keeps no state: texts lie in the log alone.
+    assert not query.lastProgress["stateOperators"] and not os.path.exists(f"{work}/ck/state")
+    current = lambda: {r.doc_id: r.text for r in latest.read_table_state(
+        spark, f"{work}/table", latest.DOCUMENT_KEY, latest.DOCUMENT_ORDER).collect()}
+    want = {r.doc_id: r.text for r in latest_document_versions(spark.createDataFrame(ROWS, FEED)).collect()}
+    assert current() == want
+    upsert.compact_log(spark, f"{work}/table", latest.DOCUMENT_KEY, latest.DOCUMENT_ORDER)
+    assert current() == want and upsert.read_log(spark, f"{work}/table").count() == len(want)
+
+
 def test_index_stream_equals_replayed_log(spark):
     schema = "document string, title string, keywords string, topic string, rate string, content string, indexed_at timestamp"
     rows = [("/d/1", "b", "", "1", "0.1", "c", T[2]), ("/d/1", "a", "", "1", "0.1", "c", T[5]),
