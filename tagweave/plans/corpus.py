@@ -19,6 +19,7 @@ from tagweave.operators import documents as docs_ops
 from tagweave.operators import index as index_ops
 from tagweave.operators import phrases
 from tagweave.operators import records as rec
+from tagweave.operators import related
 from tagweave.operators import segment as seg
 from tagweave.operators import topics_common as tc
 from tagweave.operators import weighting as wt
@@ -316,6 +317,12 @@ def top_tfidf_terms_collapsed(spark: SparkSession, base_dir: str) -> DataFrame:
     return wt.collapse_tied_scores(CorpusRun(spark, base_dir).top_terms)
 
 
+def related_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five documents most similar to each one by their weighted terms, to list beside a search result."""
+    run = CorpusRun(spark, base_dir)
+    return related.related_documents(run.save(run.tfidf, "tfidf"))
+
+
 def hashed_tf(spark: SparkSession, base_dir: str) -> DataFrame:
     """Term counts hashed into 2^18 buckets."""
     return wt.hashed_tf(CorpusRun(spark, base_dir).term_frequencies)

@@ -168,6 +168,14 @@ SELECT (SELECT N FROM ndocs) AS n_docs, (SELECT count(*) FROM vocab) AS vocab_si
        (SELECT coalesce(sum(n), 0) FROM vocab) AS n_tokens"""
 INVERSE_DOC_FREQ_SQL = _with(*_COUNTS) + "SELECT term, df, idf FROM idf"
 TFIDF_SCORES_SQL = _with(*_COUNTS) + "SELECT doc_id, term, tf, score FROM scores"
+RELATED_DOCUMENTS_SQL = _with(*_COUNTS) + """
+, vectors AS (SELECT doc_id, term, score / sqrt(sum(score * score) OVER (PARTITION BY doc_id)) AS w FROM scores WHERE score > 0),
+pairs AS (SELECT a.doc_id, b.doc_id AS related_id, round(sum(a.w * b.w), 6) AS similarity
+          FROM vectors a JOIN vectors b ON a.term = b.term AND a.doc_id <> b.doc_id GROUP BY ALL)
+SELECT doc_id, rank, related_id, similarity FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY doc_id ORDER BY similarity DESC, related_id) AS INTEGER) AS rank
+  FROM pairs WHERE similarity > 0)
+WHERE rank <= 5"""
 TOP_TFIDF_TERMS_SQL = _with(*_COUNTS) + "SELECT doc_id, rank, term, score FROM top4"
 TOP_TFIDF_TERMS_COLLAPSED_SQL = _with(*_COUNTS) + """
 SELECT doc_id, CAST(row_number() OVER (PARTITION BY doc_id ORDER BY score DESC) AS INTEGER) AS rank, term, score

@@ -29,6 +29,7 @@ CASES = [
     ("corpus_summary", sql.CORPUS_SUMMARY_SQL),
     ("inverse_doc_freq", sql.INVERSE_DOC_FREQ_SQL),
     ("tfidf_scores", sql.TFIDF_SCORES_SQL),
+    ("related_documents", sql.RELATED_DOCUMENTS_SQL),
     ("top_tfidf_terms", sql.TOP_TFIDF_TERMS_SQL),
     ("top_tfidf_terms_collapsed", sql.TOP_TFIDF_TERMS_COLLAPSED_SQL),
     ("hashed_tf", sql.HASHED_TF_SQL),
