@@ -85,7 +85,8 @@ def linked_fingerprints(nodes: DataFrame, max_bits: int = 4) -> DataFrame:
     variants = F.array(*(F.struct(F.lit(64 * i + b).alias("key"), F.lit(signed(m & ~(1 << b))).alias("mask"))
                          for i, m in enumerate(masks) for b in range(BITS) if m >> b & 1))
     keys = nodes.select("node", "fp", F.explode(variants).alias("v")).select("node", "fp", "v.key", F.col("fp").bitwiseAND(F.col("v.mask")).alias("rest"))
-    x, y = keys.alias("x"), keys.alias("y")
+    # Spark guesses the keys' size from the fingerprints', of which each has many keys, and would send them to every task.
+    x, y = keys.alias("x").hint("merge"), keys.alias("y")
     differ = F.col("x.fp").bitwiseXOR(F.col("y.fp"))
     # The first mask with at most one differing bit: that bit, or the mask's lowest if none differs.
     # The highest bit alone is the least long, from which nothing can be subtracted.
