@@ -30,6 +30,12 @@ def test_every_close_fingerprint_pair_is_linked_once(spark, monkeypatch, many):
     assert len(got) == len(set(got)) and set(got) == want
 
 
+def test_fingerprint_keys_are_not_sent_to_every_task(spark):
+    links = simhash.linked_fingerprints(spark.createDataFrame([(1, 5), (2, 7)], "node long, fp long"))
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in links.collect()] == [(1, 2)]
+
+
 def test_copies_share_a_component(spark):
     rows = [(5, "One two three four five"), (3, "one TWO three four  five"), (9, None), (8, ""), (8, ""), (1, "other words stand here now")]
     got = collections.defaultdict(set)
