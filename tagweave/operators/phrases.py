@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,7 @@ from tagweave.operators.util import BROADCAST_MAX_BYTES, broadcast_if_small, dat
 
 NEW_WORD_LENGTH = 4
 EDGE = ""  # stands for the neighbour of a word at the edge of a run
+HELD_COUNTS = 250_000  # a task hands its counts on once it holds so many
 
 
 def han_runs(docs: DataFrame) -> DataFrame:
@@ -23,17 +24,30 @@ def han_runs(docs: DataFrame) -> DataFrame:
     return docs.select(F.regexp_extract_all(F.col("content"), F.lit(r"\p{IsHan}+"), F.lit(0)).alias("runs"))
 
 
+def counted(batches: Iterator[pa.RecordBatch], count: Callable[[Counter, str], None]) -> Iterator[Counter]:
+    """What ``count`` adds up over the ``runs`` of the batches, in parts of bounded size."""
+    found = Counter()
+    for batch in batches:
+        for row in batch.column("runs"):
+            for run in row.as_py() or ():
+                count(found, run)
+                if len(found) >= HELD_COUNTS:
+                    yield found
+                    found = Counter()
+    yield found
+
+
 def string_counts(runs: DataFrame, longest: int = NEW_WORD_LENGTH) -> DataFrame:
     """``term, n``: the places of every string of up to ``longest`` characters, overlaps included.
 
-    Each task adds up a batch of documents before its counts are shuffled.
+    Each task adds up many documents before its counts are shuffled.
     """
+    def strings(found: Counter, run: str) -> None:
+        for length in range(1, longest + 1):
+            found.update(run[i:i + length] for i in range(len(run) - length + 1))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = Counter()
-            for run in (run for row in batch.column("runs").to_pylist() for run in row or ()):
-                for length in range(1, longest + 1):
-                    found.update(run[i:i + length] for i in range(len(run) - length + 1))
+        for found in counted(batches, strings):
             yield pa.RecordBatch.from_pydict({"term": pa.array(found, pa.string()), "n": pa.array(found.values(), pa.int64())})
 
     return runs.mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
@@ -44,16 +58,16 @@ def neighbour_counts(runs: DataFrame, terms: DataFrame, longest: int = NEW_WORD_
     small = data_bytes(terms) <= BROADCAST_MAX_BYTES
     wanted = frozenset(r.term for r in terms.select("term").collect()) if small else None
 
+    def neighbours(found: Counter, run: str) -> None:
+        for length in range(2, longest + 1):
+            for i in range(len(run) - length + 1):
+                term = run[i:i + length]
+                if wanted is None or term in wanted:
+                    found[term, "before", run[i - 1] if i else EDGE] += 1
+                    found[term, "after", run[i + length:i + length + 1]] += 1
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = Counter()
-            for run in (run for row in batch.column("runs").to_pylist() for run in row or ()):
-                for length in range(2, longest + 1):
-                    for i in range(len(run) - length + 1):
-                        term = run[i:i + length]
-                        if wanted is None or term in wanted:
-                            found[term, "before", run[i - 1] if i else EDGE] += 1
-                            found[term, "after", run[i + length:i + length + 1]] += 1
+        for found in counted(batches, neighbours):
             columns = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.string()) for c in columns), pa.array(found.values(), pa.int64())],
                                              ["term", "side", "neighbour", "n"])

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pyarrow as pa
 
-from tagweave.operators import segment
+from tagweave.operators import phrases, segment
 
 
 def test_tokens_are_handed_on_in_parts(monkeypatch):
@@ -13,3 +15,11 @@ def test_tokens_are_handed_on_in_parts(monkeypatch):
     parts = [part.to_pylist() for part in segment.token_batches(batch, list)]
     assert [[r["doc_id"] for r in part] for part in parts] == [[1, 2], [3, 4], [5]]
     assert [r["tokens"] for part in parts for r in part] == [["a", "b"], ["c"], [], ["d", "e", "f", "g"], ["h"]]
+
+
+def test_counts_are_handed_on_in_parts(monkeypatch):
+    monkeypatch.setattr(phrases, "HELD_COUNTS", 4)
+    batch = pa.RecordBatch.from_pydict({"runs": [["abc", "bcd"], None, ["efgh", "a"]]})
+    parts = list(phrases.counted([batch, batch], lambda found, run: found.update(run)))
+    assert len(parts) > 2 and max(map(len, parts)) < 4 + 4
+    assert sum(parts, Counter()) == Counter(2 * "abcbcdefgha")
