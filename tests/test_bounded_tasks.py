@@ -6,7 +6,7 @@ from collections import Counter
 
 import pyarrow as pa
 
-from tagweave.operators import phrases, segment
+from tagweave.operators import em_topics, phrases, segment
 
 
 def test_tokens_are_handed_on_in_parts(monkeypatch):
@@ -23,3 +23,10 @@ def test_counts_are_handed_on_in_parts(monkeypatch):
     parts = list(phrases.counted([batch, batch], lambda found, run: found.update(run)))
     assert len(parts) > 2 and max(map(len, parts)) < 4 + 4
     assert sum(parts, Counter()) == Counter(2 * "abcbcdefgha")
+
+
+def test_topic_weights_are_made_for_a_bounded_number_of_terms(monkeypatch):
+    monkeypatch.setattr(em_topics, "HELD_EDGES", 3)
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2, 3, 4], "terms": [[0, 1], [2], [0, 1, 2, 3, 4], [1]]})
+    parts = [part.column("doc_id").to_pylist() for part in em_topics._parts(batch)]
+    assert parts == [[1, 2], [3, 4]]
