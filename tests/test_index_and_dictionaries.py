@@ -46,6 +46,19 @@ def test_documents_without_a_record_leave_the_streamed_index(spark):
     assert got == {"/a": False, "/b": True}
 
 
+def test_records_for_the_streamed_index_are_made_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+    records = spark.createDataFrame([record("/a"), record("/b")], FIELDS).mapInArrow(counted, FIELDS)
+    got = with_deletions(records, spark.createDataFrame([("/a",), ("/b",), ("/c",)], "path string")).collect()
+    assert sorted((r.document, r.deleted) for r in got) == [("/a", False), ("/b", False), ("/c", True)]
+    assert made.value == 2
+
+
 def test_dictionary_files_are_numbered_however_they_are_divided(spark, tmp_path):
     lines = [f"词{i % 700} {'nav'[i % 3]}{i}" for i in range(2000)]
     (tmp_path / "pos.txt").write_bytes("﻿".encode() + "".join(x + ("\r\n", "\n", "\r")[i % 3] for i, x in enumerate(lines)).encode())
