@@ -120,3 +120,16 @@ def test_held_out_likelihood_is_never_overstated(spark, algorithm):
         n_tokens += r.features.values.sum()
     log_perplexity = tp.held_out_fit(model, held_out)[2]
     assert -exact / n_tokens <= log_perplexity < -exact / n_tokens + 0.1
+
+
+def test_online_likelihood_is_the_library_bound_without_its_pass_over_the_vocabulary(spark, monkeypatch):
+    corpus = planted(spark).select("doc_id", "tokens")
+    vocab = cnt.build_vocabulary(cnt.term_counts(corpus), size=-1)
+    features = tp.lda_features(corpus, vocab).cache()
+    for settings in (tp.TopicSettings(k=3, max_iter=5, algorithm="online"),
+                     tp.TopicSettings(k=3, max_iter=5, algorithm="online", topic_concentration=0.7)):
+        model = tp.fit_lda(features, settings)
+        want = model.logLikelihood(features)
+        with monkeypatch.context() as patched:
+            patched.setattr(type(model), "logLikelihood", None)
+            assert tp.log_likelihood(model, features) == pytest.approx(want, rel=1e-3)
